@@ -1,0 +1,34 @@
+"""Join shapes: lookups behind a size check, two-role dimension joins, anti joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Largest lookup, in rows, that is broadcast to every executor. The zone and
+#: payment lookups hold a few hundred rows; anything past this bound is joined
+#: with a shuffle instead.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``lookup`` for broadcast only if it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. Past the bound the frame is
+    returned unmarked and Spark plans a shuffle join (or AQE converts it at run
+    time if it turns out small after filtering).
+    """
+    if lookup.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(lookup)
+    return lookup
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: Column | str | list, how: str = "left",
+                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join a fact frame with a small lookup, broadcasting it when its size allows."""
+    return facts.join(bounded_broadcast(lookup, max_rows), on, how)
+
+
+def anti_join(rows: DataFrame, other: DataFrame, on: str | list) -> DataFrame:
+    """Rows of ``rows`` with no partner in ``other`` on ``on``."""
+    return rows.join(other, on, "left_anti")

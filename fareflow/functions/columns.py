@@ -20,7 +20,6 @@ VENDOR_NAMES = {
     4: "Unknown/Other",
 }
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 _NULL_TOKEN = "_null_"
 
 
@@ -97,7 +96,8 @@ def row_fingerprint(cols: Iterable[str | Column], separator: str = "") -> Column
 
 def epoch_seconds(c: str | Column) -> Column:
     """Seconds since 1970-01-01 of a wall-clock (``timestamp_ntz``) value, zone-free."""
-    return F.timestamp_diff("SECOND", _EPOCH_NTZ, col_of(c).cast("timestamp_ntz"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("SECOND", epoch, col_of(c).cast("timestamp_ntz"))
 
 
 def duration_minutes(pickup: str | Column, dropoff: str | Column) -> Column:

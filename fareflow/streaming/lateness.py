@@ -1,0 +1,52 @@
+"""Which messages a windowed stream drops as late, by offset order.
+
+A message is late when the window it falls in ended at or before the
+watermark, and the watermark at a message trails the greatest event time among
+all earlier offsets by the allowed delay. Computing that running maximum with
+one global window would send the whole topic to one task, so it is split:
+
+1. offsets are cut into fixed-size buckets and the greatest event time per
+   bucket is aggregated (a small table, one row per bucket);
+2. a prefix maximum over that small table gives, per bucket, the greatest event
+   time of all earlier buckets;
+3. inside each bucket, a window partitioned by bucket and ordered by offset
+   gives the running maximum of earlier rows of the same bucket.
+
+The watermark at a message is the greater of the two, minus the delay.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from fareflow.operators.joins import bounded_broadcast
+from fareflow.streaming import messages
+
+OFFSETS_PER_BUCKET = 100_000
+
+
+def flag_late(events: DataFrame, size: str = "1 hour", delay_seconds: int = 5,
+              bucket: int = OFFSETS_PER_BUCKET) -> DataFrame:
+    """``events`` (offset, event_time, ...) with ``watermark`` and ``is_late`` columns."""
+    b = F.floor(F.col("offset") / bucket)
+    ev = events.withColumn("_bucket", b).withColumn("_window_end", F.window("event_time", size).end)
+    per_bucket = ev.groupBy("_bucket").agg(F.max("event_time").alias("_bucket_max"))
+    earlier_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_bucket.select("_bucket", F.max("_bucket_max").over(earlier_buckets).alias("_before_bucket"))
+    earlier_rows = Window.partitionBy("_bucket").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    flagged = (ev.withColumn("_before_row", F.max("event_time").over(earlier_rows))
+               .join(bounded_broadcast(prefix), "_bucket", "left"))
+    newest = F.greatest(F.col("_before_bucket"), F.col("_before_row"))
+    wm = newest - F.make_interval(secs=F.lit(delay_seconds))
+    return (flagged.withColumn("watermark", wm)
+            .withColumn("is_late", F.coalesce(F.col("_window_end") <= F.col("watermark"), F.lit(False)))
+            .drop("_bucket", "_window_end", "_before_row", "_before_bucket"))
+
+
+def late_report(topic: DataFrame, size: str = "1 hour", delay_seconds: int = 5) -> DataFrame:
+    """Valid messages and those the zone-window stream drops as late, for one window size."""
+    events = messages.valid(messages.parse(topic)).select("offset", "event_time")
+    flagged = flag_late(events, size, delay_seconds)
+    return flagged.agg(F.lit(size).alias("window_size"), F.count(F.lit(1)).alias("valid_messages"),
+                       F.count_if("is_late").alias("late_messages"))

@@ -41,13 +41,17 @@ def lenient_int(c: str | Column) -> Column:
     return F.when(x == F.floor(x), x.try_cast("int"))
 
 
+def _fail(message: str, value: Column) -> Column:
+    return F.raise_error(F.concat(F.lit(message), value.cast("string"))).cast("int")
+
+
 def strict_int(c: str | Column) -> Column:
-    """Integer value of a numeric column; the job fails on values out of range."""
+    """Integer value of a numeric column (half to even); the job fails on values out of range."""
     x = col_of(c)
-    return F.when(x.isNull(), F.lit(None).cast("int")).otherwise(
-        F.coalesce(F.bround(x.cast("double"), 0).try_cast("int"),
-                   F.raise_error(F.concat(F.lit("value out of integer range: "), x.cast("string"))).cast("int"))
-    )
+    whole = F.bround(x.cast("double"), 0).try_cast("int")
+    return (F.when(x.isNull(), F.lit(None).cast("int"))
+            .when(whole.isNull(), _fail("value out of integer range: ", x))
+            .otherwise(whole))
 
 
 def strict_int_from_text(c: str | Column) -> Column:
@@ -57,11 +61,12 @@ def strict_int_from_text(c: str | Column) -> Column:
     fails the job whatever the session's ANSI setting.
     """
     x = col_of(c)
-    as_number = x.try_cast("double")
-    checked = F.when(x.isNull(), F.lit(None).cast("double")).otherwise(
-        F.coalesce(as_number, F.raise_error(F.concat(F.lit("not a number: "), x)).cast("double"))
-    )
-    return strict_int(checked)
+    number = x.try_cast("double")
+    whole = F.bround(number, 0).try_cast("int")
+    return (F.when(x.isNull(), F.lit(None).cast("int"))
+            .when(number.isNull(), _fail("not a number: ", x))
+            .when(whole.isNull(), _fail("value out of integer range: ", x))
+            .otherwise(whole))
 
 
 def vendor_name(c: str | Column) -> Column:

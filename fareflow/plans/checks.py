@@ -133,8 +133,8 @@ def build_models(spark: SparkSession, base: str, out_dir: str,
         return written[name]
 
     zones = save("dim_zones", warehouse.build_dim_zones(tables.zones(spark, base)))
-    g = save("stg_green_trips", warehouse.stage_green(tables.raw_trips(spark, base, "green"), window))
-    y = save("stg_yellow_trips", warehouse.stage_yellow(tables.raw_trips(spark, base, "yellow"), window))
+    g = save("stg_green_trips", warehouse.stage_green(tables.raw_trips_spread(spark, base, "green"), window))
+    y = save("stg_yellow_trips", warehouse.stage_yellow(tables.raw_trips_spread(spark, base, "yellow"), window))
     save("stg_fhv_trips", warehouse.stage_fhv(tables.raw_trips(spark, base, "fhv")))
     u = save("int_trips_unioned", warehouse.union_trips(g, y))
     i = save("int_trips_dedup", warehouse.dedup_trips(u, tables.payment_types(spark, base)))

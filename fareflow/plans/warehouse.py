@@ -192,8 +192,8 @@ def monthly_zone_revenue(fct: DataFrame) -> DataFrame:
 
 
 def staged(spark: SparkSession, base: str, window: tuple[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
-    return (stage_green(tables.raw_trips(spark, base, "green"), window),
-            stage_yellow(tables.raw_trips(spark, base, "yellow"), window))
+    return (stage_green(tables.raw_trips_spread(spark, base, "green"), window),
+            stage_yellow(tables.raw_trips_spread(spark, base, "yellow"), window))
 
 
 def int_trips(spark: SparkSession, base: str, window: tuple[str, str] | None = None) -> DataFrame:
@@ -211,12 +211,12 @@ def fct_trips(spark: SparkSession, base: str, window: tuple[str, str] | None = N
 
 def stg_green_trips(spark: SparkSession, base: str) -> DataFrame:
     """Staged green trips."""
-    return stage_green(tables.raw_trips(spark, base, "green"))
+    return stage_green(tables.raw_trips_spread(spark, base, "green"))
 
 
 def stg_yellow_trips(spark: SparkSession, base: str) -> DataFrame:
     """Staged yellow trips."""
-    return stage_yellow(tables.raw_trips(spark, base, "yellow"))
+    return stage_yellow(tables.raw_trips_spread(spark, base, "yellow"))
 
 
 def stg_fhv_trips(spark: SparkSession, base: str) -> DataFrame:

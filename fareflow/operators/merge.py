@@ -20,8 +20,10 @@ def insert_only(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Source rows whose ``key`` the target lacks; never updates.
 
     Copies inside the source are all kept: the comparison is with the target only.
+    The target's keys are made distinct first (partial aggregation before the
+    shuffle), so a key held by many target rows reaches the join once.
     """
-    return source.join(target.select(key), key, "left_anti")
+    return source.join(target.select(key).distinct(), key, "left_anti")
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -30,7 +32,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     Batch columns the target lacks are added (NULL on old rows).
     """
     keys = list(keys)
-    kept = target.join(batch.select(*keys), keys, "left_anti")
+    kept = target.join(batch.select(*keys).distinct(), keys, "left_anti")
     return kept.unionByName(batch, allowMissingColumns=True)
 
 

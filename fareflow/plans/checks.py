@@ -9,9 +9,10 @@ and fails when any test finds rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fareflow.operators import quality
 from fareflow.operators.quality import DataTest
@@ -122,27 +123,33 @@ def build_models(spark: SparkSession, base: str, out_dir: str,
     """Write every model under ``out_dir`` in dependency order; return them read back.
 
     Each model is built from its inputs' written tables, so a rebuild from the
-    same input gives the same tables and no plan grows past one layer.
+    same input gives the same tables and no plan grows past one layer. Models
+    of one layer do not depend on each other, so their jobs are submitted
+    together and Spark runs their tasks side by side.
     """
     written: dict[str, DataFrame] = {}
 
-    def save(name: str, df: DataFrame) -> DataFrame:
+    def save(name: str, df: DataFrame) -> None:
         path = f"{out_dir}/{name}"
         df.write.mode("overwrite").parquet(path)
         written[name] = spark.read.parquet(path)
-        return written[name]
-
-    zones = save("dim_zones", warehouse.build_dim_zones(tables.zones(spark, base)))
-    g = save("stg_green_trips", warehouse.stage_green(tables.raw_trips_spread(spark, base, "green"), window))
-    y = save("stg_yellow_trips", warehouse.stage_yellow(tables.raw_trips_spread(spark, base, "yellow"), window))
-    save("stg_fhv_trips", warehouse.stage_fhv(tables.raw_trips(spark, base, "fhv")))
-    u = save("int_trips_unioned", warehouse.union_trips(g, y))
-    i = save("int_trips_dedup", warehouse.dedup_trips(u, tables.payment_types(spark, base)))
-    f = warehouse.build_fct_trips(i, zones)
-    quality.enforce_contract(f, warehouse.FCT_TRIPS_CONTRACT)
-    f = save("fct_trips_build", f)
-    save("dim_vendors", warehouse.build_dim_vendors(f))
-    save("fct_monthly_zone_revenue", warehouse.monthly_zone_revenue(f))
+
+    def layer(**models) -> None:
+        with ThreadPoolExecutor(max_workers=len(models)) as pool:
+            for f in [pool.submit(save, name, df) for name, df in models.items()]:
+                f.result()
+
+    layer(dim_zones=warehouse.build_dim_zones(tables.zones(spark, base)),
+          stg_green_trips=warehouse.stage_green(tables.raw_trips_spread(spark, base, "green"), window),
+          stg_yellow_trips=warehouse.stage_yellow(tables.raw_trips_spread(spark, base, "yellow"), window),
+          stg_fhv_trips=warehouse.stage_fhv(tables.raw_trips(spark, base, "fhv")))
+    layer(int_trips_unioned=warehouse.union_trips(written["stg_green_trips"], written["stg_yellow_trips"]))
+    layer(int_trips_dedup=warehouse.dedup_trips(written["int_trips_unioned"], tables.payment_types(spark, base)))
+    fct = warehouse.build_fct_trips(written["int_trips_dedup"], written["dim_zones"])
+    quality.enforce_contract(fct, warehouse.FCT_TRIPS_CONTRACT)
+    layer(fct_trips_build=fct)
+    layer(dim_vendors=warehouse.build_dim_vendors(written["fct_trips_build"]),
+          fct_monthly_zone_revenue=warehouse.monthly_zone_revenue(written["fct_trips_build"]))
     return written
 
 
@@ -165,10 +172,16 @@ def build_and_test(spark: SparkSession, base: str, out_dir: str | None = None,
     results = run_model_tests(spark, base, models)
     results.write.mode("overwrite").parquet(f"{out_dir}/_tests")
     results = spark.read.parquet(f"{out_dir}/_tests")
-    counts = [(name, models[name].count()) for name in MODEL_ORDER]
-    failing = results.filter(F.col("status") == "fail").count()
-    schema = StructType([StructField("model", StringType()), StructField("rows", LongType())])
-    summary = spark.createDataFrame(counts + [("tests", failing)], schema)
+    parts = [models[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("model"), "rows")
+             for name in MODEL_ORDER]
+    parts.append(results.agg(F.count_if(F.col("status") == "fail").alias("rows"))
+                 .select(F.lit("tests").alias("model"), "rows"))
+    summary = parts[0]
+    for p in parts[1:]:
+        summary = summary.unionByName(p)
+    summary.write.mode("overwrite").parquet(f"{out_dir}/_summary")
+    summary = spark.read.parquet(f"{out_dir}/_summary")
+    failing = summary.filter(F.col("model") == "tests").first()["rows"]
     if failing and fail_on_test_failure:
         raise DataTestsFailed(summary, failing)
     return summary

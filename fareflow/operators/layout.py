@@ -56,9 +56,7 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], c
             .repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in keys], F.col("_spread"))
             .sortWithinPartitions(*keys).drop("_spread"))
     writer = laid.write.mode(mode).partitionBy(*partition_cols)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(path)
 
 
 def partition_counts(spark: SparkSession, path: str, partition_col: str, as_type: str | None = None) -> DataFrame:

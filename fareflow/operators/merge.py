@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fareflow.operators.layout import write_partitioned
+
 
 def insert_only(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Source rows whose ``key`` the target lacks; never updates.
@@ -159,3 +161,109 @@ class VersionedTable:
         path = f"{self.root}/v{(v[-1] + 1 if v else 1):06d}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
+
+
+class PartitionedTable:
+    """A Parquet table partitioned by a value derived from each row.
+
+    Merges rewrite only the partitions a batch touches (dynamic partition
+    overwrite), so their cost follows the batch, not the table. For keyed
+    merges the partition value must be a function of the key (for trips: the
+    pickup month, derived from the pickup time that is part of the trip key),
+    so every version of a key lives in one partition.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_col: str, derive: Column):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.partition_col = partition_col
+        self.derive = derive
+
+    def exists(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(p)) and len(fs.listStatus(p)) > 0
+
+    def _tagged(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(self.partition_col, self.derive)
+
+    def _raw(self) -> DataFrame:
+        # Partitions rewritten by an upsert may carry new columns; merge the file schemas.
+        return self.spark.read.option("mergeSchema", "true").parquet(self.path)
+
+    def read(self) -> DataFrame | None:
+        """The table's rows (without the partition column), or None when it does not exist."""
+        return self._raw().drop(self.partition_col) if self.exists() else None
+
+    def replace_all(self, df: DataFrame) -> DataFrame:
+        """Overwrite the whole table with ``df`` (partitions absent from ``df`` are removed)."""
+        write_partitioned(self._tagged(df), self.path, [self.partition_col], mode="overwrite")
+        return self.read()
+
+    def _touched(self, df: DataFrame) -> list:
+        # One value per partition the batch touches: bounded by the partition count, not the rows.
+        return [r[0] for r in self._tagged(df).select(self.partition_col).distinct().collect()]
+
+    def _rewrite(self, contents: DataFrame, cleared: Sequence = ()) -> DataFrame:
+        """Replace the partitions present in ``contents`` (tagged rows); empty the ``cleared`` ones."""
+        write_partitioned(contents, self.path, [self.partition_col], mode="overwrite", dynamic=True)
+        schema = self._raw().drop(self.partition_col).schema
+        for value in cleared:
+            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(
+                f"{self.path}/{self.partition_col}={value}")
+        return self.read()
+
+    def upsert(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Replace rows whose keys occur in ``batch`` and insert the rest."""
+        if not self.exists():
+            return self.replace_all(batch)
+        parts = self._touched(batch)
+        current = self._raw().filter(F.col(self.partition_col).isin(parts)).drop(self.partition_col)
+        return self._rewrite(self._tagged(upsert(current, batch, keys)))
+
+    def delete_insert(self, batch: DataFrame, key: str) -> DataFrame:
+        """Remove every row whose ``key`` value occurs in ``batch``, then insert ``batch``."""
+        if not self.exists():
+            return self.replace_all(batch)
+        parts = self._touched(batch)
+        current = self._raw().filter(F.col(self.partition_col).isin(parts)).drop(self.partition_col)
+        return self._rewrite(self._tagged(delete_insert(current, batch, key)))
+
+    def replace_interval(self, fresh: DataFrame, ts: str, lo: str, hi: str) -> DataFrame:
+        """Swap the rows of ``[lo, hi)`` on ``ts`` for ``fresh`` rows, touching only those partitions."""
+        if not self.exists():
+            return self.replace_all(fresh.filter(_inside(ts, lo, hi)))
+        bounds = self.spark.createDataFrame([(lo,), (hi,)], "t string").select(F.col("t").cast("timestamp_ntz").alias(ts))
+        span = self._tagged(bounds).agg(F.min(self.partition_col), F.max(self.partition_col)).first()
+        raw = self._raw()
+        in_span = (F.col(self.partition_col) >= F.lit(span[0])) & (F.col(self.partition_col) <= F.lit(span[1]))
+        parts = [r[0] for r in raw.filter(in_span).select(self.partition_col).distinct().collect()]
+        current = raw.filter(in_span).drop(self.partition_col)
+        contents = self._tagged(replace_interval(current, fresh, ts, lo, hi))
+        present = {r[0] for r in contents.select(self.partition_col).distinct().collect()}
+        return self._rewrite(contents, [p for p in parts if p not in present])
+
+    def partition_values(self) -> list[str]:
+        """Partition values from a listing of the table folder (no data read), as text."""
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        prefix = f"{self.partition_col}="
+        return sorted(st.getPath().getName()[len(prefix):] for st in fs.listStatus(p)
+                      if st.isDirectory() and st.getPath().getName().startswith(prefix)
+                      and st.getPath().getName() != f"{prefix}__HIVE_DEFAULT_PARTITION__")
+
+    def newest(self, column: str):
+        """Greatest ``column`` value, read from the newest partition only.
+
+        Valid when the partition value grows with ``column`` (a month of a
+        timestamp): the greatest value must then sit in the greatest partition.
+        Partitions emptied by a replace are skipped.
+        """
+        for value in reversed(self.partition_values()):
+            top = self._raw().filter(F.col(self.partition_col) == F.lit(value).cast(
+                self._raw().schema[self.partition_col].dataType)).agg(F.max(column)).first()[0]
+            if top is not None:
+                return top
+        return None

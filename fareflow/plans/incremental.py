@@ -1,8 +1,11 @@
 """Incremental jobs on warehouse tables.
 
-Each job reads a :class:`~fareflow.operators.merge.VersionedTable`, computes its
-next contents with one strategy of :mod:`fareflow.operators.merge` and commits
-them. Reruns with the same input commit the same contents.
+Large tables (the trip fact, raw trips) are
+:class:`~fareflow.operators.merge.PartitionedTable` objects: a merge rewrites only
+the partitions its batch touches. Small tables replaced as a whole (a truncated
+table, the zone history) are :class:`~fareflow.operators.merge.VersionedTable`
+objects: each change commits a new version folder. Reruns with the same input
+give the same contents.
 """
 
 from __future__ import annotations
@@ -10,47 +13,58 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareflow.functions.columns import month_start
 from fareflow.operators import merge
-from fareflow.operators.merge import VersionedTable
+from fareflow.operators.merge import PartitionedTable, VersionedTable
 from fareflow.operators.quality import enforce_contract
 from fareflow.schemas import FCT_TRIPS_CONTRACT
 
 
-def refresh_fact(table: VersionedTable, fresh_fact: DataFrame, full_refresh: bool = False,
+def trips_by_month(spark: SparkSession, path: str) -> PartitionedTable:
+    """A trip table partitioned by pickup month; the trip key fixes the month, so
+    merges on ``trip_id`` rewrite only the months a batch touches."""
+    return PartitionedTable(spark, path, "pickup_month", month_start("pickup_datetime"))
+
+
+def refresh_fact(table: PartitionedTable, fresh_fact: DataFrame, full_refresh: bool = False,
                  protected: bool = False, lookback: str | None = None) -> DataFrame:
     """Refresh the trip fact from a freshly built fact frame.
 
     * incremental (default): keep fresh rows with a pickup strictly after the
-      table's latest pickup (one mark for both services), replace rows with the
-      same ``trip_id``, add new columns; an absent or empty table loads all;
+      table's latest pickup (one mark for both services, read from the newest
+      month only), replace rows with the same ``trip_id``, add new columns; an
+      absent or empty table loads all;
     * ``full_refresh``: rebuild from scratch, unless the table is ``protected``,
       in which case it is returned unchanged.
     """
     enforce_contract(fresh_fact, FCT_TRIPS_CONTRACT)
-    current = table.current()
     if full_refresh:
-        if protected and current is not None:
-            return current
-        return table.commit(fresh_fact)
-    if current is None:
-        return table.commit(fresh_fact)
-    increment = merge.high_water_increment(current, fresh_fact, "pickup_datetime", lookback)
-    return table.commit(merge.upsert(current, increment, ["trip_id"]))
+        if protected and table.exists():
+            return table.read()
+        return table.replace_all(fresh_fact)
+    mark = table.newest("pickup_datetime") if table.exists() else None
+    if mark is None:
+        return table.replace_all(fresh_fact)
+    cut = F.lit(mark).cast("timestamp_ntz")
+    if lookback:
+        cut = cut - F.expr(f"INTERVAL {lookback}")
+    return table.upsert(fresh_fact.filter(F.col("pickup_datetime") > cut), ["trip_id"])
 
 
-def upsert_rows(table: VersionedTable, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace rows whose keys occur in ``batch`` and insert the rest."""
-    current = table.current()
-    return table.commit(batch if current is None else merge.upsert(current, batch, keys))
+def upsert_rows(table: PartitionedTable, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace rows whose keys occur in ``batch`` and insert the rest (touched partitions only)."""
+    return table.upsert(batch, keys)
 
 
-def delete_insert_rows(table: VersionedTable, batch: DataFrame, key: str) -> DataFrame:
-    """Remove every row whose ``key`` value occurs in ``batch``, then insert ``batch``."""
-    current = table.current()
-    return table.commit(batch if current is None else merge.delete_insert(current, batch, key))
+def delete_insert_rows(table: PartitionedTable, batch: DataFrame, key: str) -> DataFrame:
+    """Remove every row whose ``key`` value occurs in ``batch``, then insert ``batch``.
+
+    Partition the table by ``key`` itself so the batch's keys name the partitions to rewrite.
+    """
+    return table.delete_insert(batch, key)
 
 
 def truncate_insert_rows(table: VersionedTable, rows: DataFrame) -> DataFrame:
@@ -61,11 +75,10 @@ def truncate_insert_rows(table: VersionedTable, rows: DataFrame) -> DataFrame:
     return table.commit(merge.conform(rows, current.schema))
 
 
-def replace_interval_rows(table: VersionedTable, fresh: DataFrame, ts: str, lo: str, hi: str) -> DataFrame:
-    """Swap the rows of ``[lo, hi)`` on ``ts`` for freshly computed ones."""
-    current = table.current()
-    base = current if current is not None else fresh.limit(0)
-    return table.commit(merge.replace_interval(base, fresh, ts, lo, hi))
+def replace_interval_rows(table: PartitionedTable, fresh: DataFrame, ts: str, lo: str, hi: str) -> DataFrame:
+    """Swap the rows of ``[lo, hi)`` on ``ts`` for freshly computed ones; only the
+    partitions overlapping the interval are rewritten."""
+    return table.replace_interval(fresh, ts, lo, hi)
 
 
 def apply_snapshot(table: VersionedTable, snapshot: DataFrame, key: str, tracked: Sequence[str],

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareflow.operators import merge, quality
-from fareflow.operators.merge import VersionedTable
+from fareflow.operators.merge import PartitionedTable, VersionedTable
 from fareflow.plans import checks, incremental
 from fareflow.session import fresh_dir
 
@@ -55,12 +55,23 @@ def test_insert_only_keeps_copies_inside_the_batch(spark):
 
 
 def test_upsert_is_idempotent_and_adds_new_columns(spark):
-    table = VersionedTable(spark, fresh_dir(spark, "test_upsert"))
-    table.commit(spark.createDataFrame([(1, 10), (2, 20)], "k int, v int"))
-    batch = spark.createDataFrame([(2, 21, "x"), (3, 30, "y")], "k int, v int, extra string")
-    first = sorted(map(tuple, incremental.upsert_rows(table, batch, ["k"]).collect()))
-    second = sorted(map(tuple, incremental.upsert_rows(table, batch, ["k"]).collect()))
-    assert first == second == [(1, 10, None), (2, 21, "x"), (3, 30, "y")]
+    table = PartitionedTable(spark, fresh_dir(spark, "test_upsert"), "part", F.col("k") % 2)
+    table.replace_all(spark.createDataFrame([(1, 10), (2, 20), (4, 40)], "k int, v int"))
+    batch = spark.createDataFrame([(2, 21, "x"), (6, 60, "y")], "k int, v int, extra string")
+    first = sorted(map(tuple, incremental.upsert_rows(table, batch, ["k"]).select("k", "v", "extra").collect()))
+    second = sorted(map(tuple, incremental.upsert_rows(table, batch, ["k"]).select("k", "v", "extra").collect()))
+    assert first == second == [(1, 10, None), (2, 21, "x"), (4, 40, None), (6, 60, "y")]
+
+
+def test_partitioned_replace_clears_emptied_partitions(spark):
+    table = PartitionedTable(spark, fresh_dir(spark, "test_replace"), "month", F.trunc(F.to_date("ts"), "month"))
+    table.replace_all(spark.createDataFrame(
+        [(T("2020-02-10 00:00:00"), 1), (T("2020-03-05 00:00:00"), 2), (T("2020-03-20 00:00:00"), 3),
+         (T("2020-04-02 00:00:00"), 4)], "ts timestamp_ntz, v int"))
+    out = incremental.replace_interval_rows(table, table.read().limit(0), "ts", "2020-03-01 00:00:00",
+                                            "2020-04-01 00:00:00")
+    assert sorted(r["v"] for r in out.collect()) == [1, 4]
+    assert table.newest("ts") == T("2020-04-02 00:00:00")
 
 
 def test_delete_insert_replaces_whole_key_groups(spark):
@@ -115,7 +126,7 @@ def test_refresh_fact_respects_protection(spark, data_root):
     from fareflow.plans import warehouse
 
     fct = warehouse.fct_trips(spark, f"{data_root}/sf0.001")
-    table = VersionedTable(spark, fresh_dir(spark, "test_fact"))
+    table = incremental.trips_by_month(spark, fresh_dir(spark, "test_fact"))
     cut = fct.filter(F.col("pickup_datetime") < F.lit("2020-01-01").cast("timestamp_ntz"))
     incremental.refresh_fact(table, cut)
     kept = incremental.refresh_fact(table, fct, full_refresh=True, protected=True).count()

@@ -9,6 +9,7 @@ statistics for the clustering columns.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -59,6 +60,27 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], c
     writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(path)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a finished write (its ``_SUCCESS`` marker) exists at ``path``."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
+def source_stamp(spark: SparkSession, path: str) -> str:
+    """A short name for the current version of a file or folder: its path, total size and newest change."""
+    fs, p = _fs(spark, path)
+    summary = fs.getContentSummary(p)
+    newest = max((st.getModificationTime() for st in fs.listStatus(p)), default=0)
+    key = f"{p.toString()}|{summary.getLength()}|{summary.getFileCount()}|{newest}"
+    return hashlib.sha1(key.encode()).hexdigest()[:16]
+
+
 def partition_counts(spark: SparkSession, path: str, partition_col: str, as_type: str | None = None) -> DataFrame:
     """Rows per partition value of a partitioned table."""
     df = spark.read.parquet(path)

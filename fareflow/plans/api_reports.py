@@ -29,7 +29,8 @@ def payment_share(recs: DataFrame, normalize_case: bool = False) -> DataFrame:
     pt = F.upper("payment_type") if normalize_case else F.col("payment_type")
     counts = recs.groupBy(pt.alias("payment_type")).agg(F.count(F.lit(1)).alias("count"))
     total = F.sum("count").over(Window.partitionBy())
-    return counts.withColumn("percentage", F.round(F.col("count") * 100.0 / total, 2))
+    return (counts.withColumn("percentage", F.round(F.col("count") * 100.0 / total, 2))
+            .orderBy(F.col("count").desc(), F.col("payment_type").asc_nulls_last()))
 
 
 def total_tips(recs: DataFrame) -> DataFrame:

@@ -94,3 +94,14 @@ def _warehouse_tests() -> str:
 
 
 WAREHOUSE_DATA_TESTS_SQL = _warehouse_tests()
+
+
+_MODEL_SQL = [("dim_zones", w.DIM_ZONES_SQL), ("stg_green_trips", w.STG_GREEN_TRIPS_SQL),
+              ("stg_yellow_trips", w.STG_YELLOW_TRIPS_SQL), ("stg_fhv_trips", w.STG_FHV_TRIPS_SQL),
+              ("int_trips_unioned", w.INT_TRIPS_UNIONED_SQL), ("int_trips_dedup", w.INT_TRIPS_DEDUP_SQL),
+              ("fct_trips_build", w.FCT_TRIPS_SQL), ("dim_vendors", w.DIM_VENDORS_SQL),
+              ("fct_monthly_zone_revenue", w.FCT_MONTHLY_ZONE_REVENUE_SQL)]
+
+WAREHOUSE_BUILD_SUMMARY_SQL = "\nunion all\n".join(
+    [f"select '{name}' as model, count(*) as rows from ({sql})" for name, sql in _MODEL_SQL]
+    + [f"select 'tests', count(*) filter (where status = 'fail') from ({WAREHOUSE_DATA_TESTS_SQL})"])

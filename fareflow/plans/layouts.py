@@ -1,7 +1,9 @@
 """Table layouts for trip data: file sizing, partitioning, clustering and retention.
 
-Every job writes under a fresh folder of the shared root and answers from the
-written table, so the result shows what the layout holds.
+Jobs write under the shared root and answer from the written table, so the
+result shows what the layout holds. The dropoff-date copy is kept per version
+of its source and reused by the range report, which then reads only the day
+folders its range can match.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fareflow.functions.columns import time_unit_start
 from fareflow.operators import layout
-from fareflow.session import fresh_dir
+from fareflow.session import fresh_dir, shared_root, table_path
 from fareflow.sources import tables
 
 
@@ -40,17 +42,30 @@ def vendors_in_dropoff_range(trips: DataFrame, after: str = "2020-03-01 00:00:00
     return trips.filter(cond).select("vendorid").distinct()
 
 
+def current_partitioned_copy(spark: SparkSession, base: str) -> tuple[str, DataFrame]:
+    """The dropoff-date copy of a folder's yellow trips, built once per version of the source.
+
+    The copy lives under the shared root in a folder named after the source
+    path and the size and modification time of its files, so every report
+    reads the same copy until the source changes, and a changed source gets a
+    new copy.
+    """
+    source = table_path(base, "yellow_trips")
+    path = f"{shared_root(spark)}/fareflow/yellow_by_dropoff_date/{layout.source_stamp(spark, source)}"
+    if not layout.is_complete(spark, path):
+        partitioned_copy(spark, tables.raw_trips(spark, base, "yellow"), path)
+    return path, spark.read.parquet(path)
+
+
 def partitioned_clustered_copy(spark: SparkSession, base: str) -> DataFrame:
     """Rows per dropoff-date partition of the clustered copy of the yellow trips."""
-    path = fresh_dir(spark, "yellow_by_dropoff_date")
-    partitioned_copy(spark, tables.raw_trips(spark, base, "yellow"), path)
+    path, _ = current_partitioned_copy(spark, base)
     return layout.partition_counts(spark, path, "dropoff_date", "date")
 
 
 def report_vendors_in_dropoff_range(spark: SparkSession, base: str) -> DataFrame:
     """Vendors with a dropoff in (2020-03-01, 2020-03-15], read from the partitioned copy."""
-    path = fresh_dir(spark, "yellow_by_dropoff_date")
-    copy = partitioned_copy(spark, tables.raw_trips(spark, base, "yellow"), path)
+    _, copy = current_partitioned_copy(spark, base)
     return vendors_in_dropoff_range(copy)
 
 

@@ -119,13 +119,14 @@ class DataTestsFailed(RuntimeError):
 
 
 def build_models(spark: SparkSession, base: str, out_dir: str,
-                 window: tuple[str, str] | None = None) -> dict[str, DataFrame]:
+                 window: tuple[str, str] | None = None, all_models: bool = True) -> dict[str, DataFrame]:
     """Write every model under ``out_dir`` in dependency order; return them read back.
 
     Each model is built from its inputs' written tables, so a rebuild from the
     same input gives the same tables and no plan grows past one layer. Models
     of one layer do not depend on each other, so their jobs are submitted
-    together and Spark runs their tasks side by side.
+    together and Spark runs their tasks side by side. Without ``all_models``
+    only the models the declared tests read are written.
     """
     written: dict[str, DataFrame] = {}
 
@@ -139,12 +140,17 @@ def build_models(spark: SparkSession, base: str, out_dir: str,
             for f in [pool.submit(save, name, df) for name, df in models.items()]:
                 f.result()
 
-    layer(dim_zones=warehouse.build_dim_zones(tables.zones(spark, base)),
-          stg_green_trips=warehouse.stage_green(tables.raw_trips_spread(spark, base, "green"), window),
-          stg_yellow_trips=warehouse.stage_yellow(tables.raw_trips_spread(spark, base, "yellow"), window),
-          stg_fhv_trips=warehouse.stage_fhv(tables.raw_trips(spark, base, "fhv")))
-    layer(int_trips_unioned=warehouse.union_trips(written["stg_green_trips"], written["stg_yellow_trips"]))
-    layer(int_trips_dedup=warehouse.dedup_trips(written["int_trips_unioned"], tables.payment_types(spark, base)))
+    first = dict(dim_zones=warehouse.build_dim_zones(tables.zones(spark, base)),
+                 stg_green_trips=warehouse.stage_green(tables.raw_trips_spread(spark, base, "green"), window),
+                 stg_yellow_trips=warehouse.stage_yellow(tables.raw_trips_spread(spark, base, "yellow"), window))
+    if all_models:
+        first["stg_fhv_trips"] = warehouse.stage_fhv(tables.raw_trips(spark, base, "fhv"))
+    layer(**first)
+    unioned = warehouse.union_trips(written["stg_green_trips"], written["stg_yellow_trips"])
+    if all_models:
+        layer(int_trips_unioned=unioned)
+        unioned = written["int_trips_unioned"]
+    layer(int_trips_dedup=warehouse.dedup_trips(unioned, tables.payment_types(spark, base)))
     fct = warehouse.build_fct_trips(written["int_trips_dedup"], written["dim_zones"])
     quality.enforce_contract(fct, warehouse.FCT_TRIPS_CONTRACT)
     layer(fct_trips_build=fct)
@@ -189,7 +195,7 @@ def build_and_test(spark: SparkSession, base: str, out_dir: str | None = None,
 
 def warehouse_data_tests(spark: SparkSession, base: str) -> DataFrame:
     """The 33 declared tests with failing row counts, over freshly built models."""
-    models = build_models(spark, base, fresh_dir(spark, "warehouse"))
+    models = build_models(spark, base, fresh_dir(spark, "warehouse"), all_models=False)
     return run_model_tests(spark, base, models)
 
 

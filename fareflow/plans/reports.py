@@ -219,3 +219,19 @@ def report_best_zone_year(spark: SparkSession, base: str) -> DataFrame:
 def report_trips_in_month(spark: SparkSession, base: str) -> DataFrame:
     """Green trips in 2019-10 according to the mart."""
     return trips_in_month(warehouse.fct_monthly_zone_revenue(spark, base))
+
+
+#: The rarest-zones report in Spark SQL, over the trip and zone tables registered as views.
+RAREST_ZONES_SPARK_SQL = """
+SELECT z.locationid, z.zone, c.location_count
+FROM (SELECT CAST(CAST(pulocationid AS DOUBLE) AS INT) AS locationid, COUNT(*) AS location_count
+      FROM yellow_trips WHERE pulocationid IS NOT NULL GROUP BY 1) c
+JOIN taxi_zones z ON c.locationid = z.locationid
+ORDER BY c.location_count ASC, z.locationid ASC
+LIMIT 5"""
+
+
+def report_rarest_zones_sql(spark: SparkSession, base: str) -> DataFrame:
+    """The rarest-zones report written in SQL: register the tables as views, then query them."""
+    tables.register_views(spark, base, ["yellow_trips", "taxi_zones"])
+    return spark.sql(RAREST_ZONES_SPARK_SQL)

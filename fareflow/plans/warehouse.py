@@ -31,7 +31,9 @@ from fareflow.functions.columns import (
 from fareflow.operators.dedup import keep_first
 from fareflow.operators.joins import bounded_broadcast
 from fareflow.operators.quality import enforce_contract
+from fareflow.plans.incremental import trips_by_month
 from fareflow.schemas import FCT_TRIPS_CONTRACT
+from fareflow.session import fresh_dir
 from fareflow.sources import tables
 
 MONEY_COLUMNS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee",
@@ -245,8 +247,13 @@ def dim_vendors(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fct_trips_build(spark: SparkSession, base: str) -> DataFrame:
-    """The trip fact, built in full."""
-    return fct_trips(spark, base)
+    """Build the trip fact in full, check its contract and write it partitioned by pickup month.
+
+    The answer is read back from the written table, which later incremental
+    refreshes update month by month.
+    """
+    fct = fct_trips(spark, base)
+    return trips_by_month(spark, fresh_dir(spark, "fct_trips")).replace_all(fct)
 
 
 def fct_monthly_zone_revenue(spark: SparkSession, base: str) -> DataFrame:

@@ -186,3 +186,42 @@ def test_sketches_are_within_their_bounds(spark, data_root):
     for p, name in ((0.5, "q50"), (0.9, "q90"), (0.99, "q99")):
         lo, hi = d.index(q["fhv"][name]), n - 1 - d[::-1].index(q["fhv"][name])
         assert min(abs(lo - p * n), abs(hi - p * n)) <= 0.01 * n or lo <= p * n <= hi
+
+
+def _brute_force_sessions(events, gap_s=300):
+    out = []
+    for zone in sorted({z for _, z, _ in events}):
+        times = sorted((t, a) for t, z, a in events if z == zone)
+        start, last, n, total = None, None, 0, None
+        for t, a in times:
+            if last is not None and (t - last).total_seconds() <= gap_s:
+                last, n = t, n + 1
+            else:
+                if start is not None:
+                    out.append((start, last, zone, n, total))
+                start, last, n, total = t, t, 1, None
+            if a is not None:
+                total = (total or 0.0) + a
+        out.append((start, last, zone, n, total))
+    return sorted((s, e, z, n, None if v is None else round(v, 6)) for s, e, z, n, v in out)
+
+
+def test_batch_sessions_match_brute_force_across_hour_buckets(spark):
+    import random
+    from datetime import timedelta
+
+    rng = random.Random(7)
+    events, t = [], T("2025-10-01 00:50:00")
+    for _ in range(400):
+        t = t + timedelta(seconds=rng.choice([60, 240, 299, 300, 301, 900, 3600]))
+        events.append((t, rng.choice([1, 1, 1, 2, 3]), rng.choice([None, 5.0, 12.5])))
+    rows = []
+    for i, (ts, zone, amount) in enumerate(events):
+        amt = "null" if amount is None else amount
+        rows.append((i, "t", ts, f'{{"lpep_pickup_datetime": "{ts:%Y-%m-%d %H:%M:%S}", "PULocationID": {zone}, '
+                                  f'"total_amount": {amt}}}'))
+    topic = spark.createDataFrame(rows, "offset bigint, topic string, broker_time timestamp_ntz, value string")
+    got = sorted((r["window_start"], r["window_end"] - timedelta(minutes=5), r["PULocationID"], r["num_trips"],
+                  None if r["total_revenue"] is None else round(r["total_revenue"], 6))
+                 for r in jobs.zone_sessions_batch(topic).collect())
+    assert got == _brute_force_sessions(events)

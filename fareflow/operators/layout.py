@@ -1,10 +1,10 @@
 """Writing tables: file counts, partition layouts and partition expiry.
 
-Partitioned writes spread rows by a *range* over the partition columns plus a
-row hash, so a partition value that holds a third of all rows is split over
-many tasks instead of landing in one; each task sorts its rows by the
-partition and clustering columns, which gives every file tight min/max
-statistics for the clustering columns.
+Partitioned writes rebalance rows on the partition columns, so adaptive
+execution splits a partition value that holds a third of all rows over many
+tasks instead of one; each task sorts its rows by the partition and clustering
+columns, which gives every file tight min/max statistics for the clustering
+columns.
 """
 
 from __future__ import annotations
@@ -43,19 +43,18 @@ def data_file_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], cluster_cols: Sequence[str] = (),
-                      mode: str = "overwrite", dynamic: bool = False, tasks: int | None = None) -> None:
+                      mode: str = "overwrite", dynamic: bool = False) -> None:
     """Write ``df`` partitioned by ``partition_cols``, each file sorted by ``cluster_cols``.
 
-    Rows are range-partitioned on (partitions, clustering, row hash): Spark
-    samples the keys, so hot partition values are split across tasks. With
-    ``dynamic`` only the partitions present in ``df`` are replaced.
+    Rows are distributed with a rebalance on the partition columns: no sampling
+    pass over the input, and adaptive execution splits a partition value that
+    holds a large share of the rows into several tasks and merges small ones,
+    so files come out evenly sized. Each task sorts its rows by the partition
+    and clustering columns. With ``dynamic`` only the partitions present in
+    ``df`` are replaced.
     """
     keys = [*partition_cols, *cluster_cols]
-    spread = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_spread")
-    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid = (df.withColumn("_spread", spread)
-            .repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in keys], F.col("_spread"))
-            .sortWithinPartitions(*keys).drop("_spread"))
+    laid = df.hint("rebalance", *partition_cols).sortWithinPartitions(*keys)
     writer = laid.write.mode(mode).partitionBy(*partition_cols)
     writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(path)
 

@@ -225,3 +225,21 @@ def test_batch_sessions_match_brute_force_across_hour_buckets(spark):
                   None if r["total_revenue"] is None else round(r["total_revenue"], 6))
                  for r in jobs.zone_sessions_batch(topic).collect())
     assert got == _brute_force_sessions(events)
+
+
+def test_insert_only_load_reads_only_the_batch_months(spark):
+    from fareflow.plans.loads import _new_rows, ensure_table, fingerprinted, table_schema
+
+    target = fresh_dir(spark, "test_pruned_target")
+    ensure_table(spark, target, table_schema("green"))
+    schema = loads.RAW_BY_SERVICE["green"]
+    values = {f.name: None for f in schema.fields}
+    values.update(vendorid=2, lpep_pickup_datetime=T("2019-03-05 10:00:00"), pulocationid=1, dolocationid=2)
+    rows = spark.createDataFrame([tuple(values[f.name] for f in schema.fields)], schema)
+    staged = fingerprinted(rows, "green", F.lit("green_tripdata_2019-03.csv"))
+    loads._append(staged, target, "green")
+    current = ensure_table(spark, target, table_schema("green"))
+    fresh = _new_rows(spark, current, staged, "green")
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(pickup_month" in plan and "= 2019-03-01)]" in plan
+    assert fresh.count() == 0

@@ -36,9 +36,10 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset (a
-    single-machine run) does it create a local folder and register it as the
-    context's checkpoint folder.
+    Reads ``spark.checkpoint.dir`` from the session (or the context's checkpoint
+    folder). Only a local-mode session without one gets a fresh local folder;
+    on a cluster the setting is required, because executors on other machines
+    must see the same files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -46,6 +47,8 @@ def shared_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="fareflow-")
     spark.sparkContext.setCheckpointDir(local)
     return local

@@ -243,3 +243,23 @@ def test_insert_only_load_reads_only_the_batch_months(spark):
     plan = fresh._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(pickup_month" in plan and "= 2019-03-01)]" in plan
     assert fresh.count() == 0
+
+
+def test_pages_fetched_by_the_data_source(spark):
+    from fareflow.sources import paged_api
+
+    # Made-up API pages served as files: r1 ends at page 3 (a stray page 4 follows), r2 runs past the cap.
+    root = fresh_dir(spark, "test_api_files").replace("file:", "")
+    pages = {("r1", 1): [_record("CASH"), _record("Cash")], ("r1", 2): [_record("Credit")], ("r1", 3): [],
+             ("r1", 4): [_record("Dispute")], **{("r2", p): [_record("No Charge")] for p in range(1, 14)}}
+    for (resource, page), records in pages.items():
+        os.makedirs(f"{root}/{resource}", exist_ok=True)
+        with open(f"{root}/{resource}/{page}.json", "w") as out:
+            json.dump(records, out)
+    paged_api.register(spark)
+    fetched = (spark.read.format("paged_api").option("url_template", f"file://{root}/{{resource}}/{{page}}.json")
+               .option("resources", "r1,r2,r3").option("max_pages", 11).load())
+    assert fetched.count() == 33
+    recs = api.records(fetched)
+    counts = {r["resource"]: r["count"] for r in recs.groupBy("resource").count().collect()}
+    assert counts == {"r1": 3, "r2": 11}

@@ -16,7 +16,7 @@ module turns them into a flat, typed record table:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
@@ -89,3 +89,26 @@ def records(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
 
 LOADED_COLUMNS = ["resource", "page_number", "trip_pickup_date_time", "trip_dropoff_date_time", "payment_type",
                   "tip_amt", "fare_amt", "total_amt", "vendor_name"]
+
+
+def records_inferred(spark: SparkSession, pages: DataFrame, staging: str, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Like :func:`records`, but with the record schema inferred from the data.
+
+    Each record of the pages read is written once as a JSON line (with its
+    resource and page), and ``spark.read.json`` infers one schema over all of
+    them in a distributed pass, timestamps included; names become snake_case.
+    Fields that appear in any record become columns.
+    """
+    read = pages_to_read(pages, max_pages)
+    lines = read.select(F.explode(F.from_json("body", "array<string>")).alias("r"), "resource", "page_number")
+    # {"resource":..,"page_number":..} without its closing brace, then the raw record.
+    head = F.to_json(F.struct("resource", "page_number"))
+    wrapped = lines.withColumn("_head", head).select(
+        F.concat(F.expr("substr(_head, 1, length(_head) - 1)"), F.lit(', "record": '), F.col("r"), F.lit("}"))
+        .alias("value"))
+    wrapped.write.mode("overwrite").text(staging)
+    parsed = spark.read.option("inferTimestamp", True).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX") \
+        .json(staging)
+    fields = parsed.schema["record"].dataType.fieldNames()
+    return parsed.select("resource", F.col("page_number").cast("int").alias("page_number"),
+                         *[F.col(f"record.`{f}`").alias(snake_case(f)) for f in fields])

@@ -263,3 +263,11 @@ def test_pages_fetched_by_the_data_source(spark):
     recs = api.records(fetched)
     counts = {r["resource"]: r["count"] for r in recs.groupBy("resource").count().collect()}
     assert counts == {"r1": 3, "r2": 11}
+
+
+def test_inferred_records_equal_declared_records(spark, data_root):
+    for folder in ("sf0.001", "odd"):
+        pages = spark.read.parquet(f"{data_root}/{folder}/api_pages.parquet")
+        inferred = api.records_inferred(spark, pages, fresh_dir(spark, "test_inferred")).select(*api.LOADED_COLUMNS)
+        declared = api.records(pages).select(*api.LOADED_COLUMNS)
+        assert sorted(map(tuple, inferred.collect()), key=str) == sorted(map(tuple, declared.collect()), key=str)

@@ -54,9 +54,27 @@ def shared_root(spark: SparkSession) -> str:
     return local
 
 
+_MADE_HERE: set[str] = set()
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared root for one run of a job."""
-    return f"{shared_root(spark)}/fareflow/{name}/{uuid.uuid4().hex}"
+    path = f"{shared_root(spark)}/fareflow/{name}/{uuid.uuid4().hex}"
+    _MADE_HERE.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that :func:`fresh_dir` handed out in this process.
+
+    Any other path is left alone: jobs never delete what they did not create.
+    """
+    if path not in _MADE_HERE:
+        raise ValueError(f"{path} was not created by this run; not deleting it")
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    _MADE_HERE.discard(path)
 
 
 def table_path(base: str, name: str) -> str:

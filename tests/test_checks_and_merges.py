@@ -132,3 +132,13 @@ def test_refresh_fact_respects_protection(spark, data_root):
     kept = incremental.refresh_fact(table, fct, full_refresh=True, protected=True).count()
     assert kept == cut.count()
     assert incremental.refresh_fact(table, fct, full_refresh=True).count() == fct.count()
+
+
+def test_only_scratch_folders_made_here_are_deleted(spark, data_root):
+    from fareflow.session import discard
+
+    made = fresh_dir(spark, "test_scratch")
+    spark.range(3).write.parquet(made)
+    discard(spark, made)
+    with pytest.raises(ValueError):
+        discard(spark, f"{data_root}/sf0.001")

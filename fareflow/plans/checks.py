@@ -25,6 +25,7 @@ from fareflow.sources import tables
 ACCEPTED_RATE_CODES = ("1", "2", "3", "4", "5", "6")
 #: Shape of a dispatching base code: upper-case B and exactly five digits.
 BASE_CODE_PATTERN = "^B[0-9]{5}$"
+#: Service tags a trip may carry in the warehouse.
 SERVICE_TYPES = ("Green", "Yellow")
 
 

@@ -177,12 +177,31 @@ class DataTest:
         return ", ".join(self.columns)
 
 
+#: Checks decided row by row; all of them on one table share one aggregate pass.
+ROW_CHECKS = ("not_null", "positive", "non_negative", "negative", "min_max", "pattern")
+
+
+def _offending(test: DataTest):
+    """Predicate of an offending row for a row-level check (NULL never offends, except for not_null)."""
+    c = F.col(test.columns[0])
+    if test.kind == "not_null":
+        return c.isNull()
+    if test.kind in SIGN_RULES:
+        return c.isNotNull() & SIGN_RULES[test.kind](c)
+    if test.kind == "min_max":
+        lo, hi = test.values
+        return c.isNotNull() & ((c < F.lit(lo)) | (c > F.lit(hi)))
+    if test.kind == "pattern":
+        pattern = test.values[0]
+        anchored = pattern if pattern.startswith("^") else f"^(?:{pattern})$"
+        return c.isNotNull() & ~c.rlike(anchored)
+    raise ValueError(f"{test.kind!r} is not a row-level check")
+
+
 def _failing_rows(test: DataTest, models: dict[str, DataFrame]) -> DataFrame:
-    """A one-row frame with the failure count of ``test``."""
+    """A one-row frame with the failure count of a keyed ``test``."""
     df = models[test.model]
     col = test.columns[0]
-    if test.kind == "not_null":
-        return df.agg(F.count_if(F.col(col).isNull()).alias("failing_rows"))
     if test.kind == "unique":
         return check_unique(df, col, "n").agg(F.count(F.lit(1)).alias("failing_rows"))
     if test.kind == "unique_combination_of_columns":
@@ -198,26 +217,28 @@ def _failing_rows(test: DataTest, models: dict[str, DataFrame]) -> DataFrame:
 def run_suite(tests: Sequence[DataTest], models: dict[str, DataFrame]) -> DataFrame:
     """Run every test and return (model, test, column_name, failing_rows, status).
 
-    Not-null tests of one model share a single aggregate pass; the rest are one
-    small aggregate each. All branches form a single job.
+    Row-level checks (not_null, signs, bounds, patterns) count offending rows,
+    and all of them on one table share a single aggregate pass. Keyed checks
+    (unique, accepted values, relationships, unique combinations) count
+    offending values, one small aggregate each. All branches form one job.
     """
     parts: list[DataFrame] = []
     by_model: dict[str, list[DataTest]] = {}
     for t in tests:
-        if t.kind == "not_null":
+        if t.kind in ROW_CHECKS:
             by_model.setdefault(t.model, []).append(t)
         else:
             parts.append(_failing_rows(t, models).select(
                 F.lit(t.model).alias("model"), F.lit(t.kind).alias("test"),
                 F.lit(t.column_name).alias("column_name"), F.col("failing_rows").cast(LongType())))
-    for model, nn in by_model.items():
-        counts = models[model].agg(*[F.count_if(F.col(t.columns[0]).isNull()).alias(f"c{i}")
-                                     for i, t in enumerate(nn)])
+    for model, row_tests in by_model.items():
+        counts = models[model].agg(*[F.count_if(_offending(t)).alias(f"c{i}") for i, t in enumerate(row_tests)])
         stacked = F.explode(F.array(*[
-            F.struct(F.lit(t.column_name).alias("column_name"), F.col(f"c{i}").cast(LongType()).alias("failing_rows"))
-            for i, t in enumerate(nn)]))
+            F.struct(F.lit(t.kind).alias("test"), F.lit(t.column_name).alias("column_name"),
+                     F.col(f"c{i}").cast(LongType()).alias("failing_rows"))
+            for i, t in enumerate(row_tests)]))
         parts.append(counts.select(stacked.alias("s")).select(
-            F.lit(model).alias("model"), F.lit("not_null").alias("test"), "s.column_name", "s.failing_rows"))
+            F.lit(model).alias("model"), "s.test", "s.column_name", "s.failing_rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

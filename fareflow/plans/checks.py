@@ -80,6 +80,40 @@ def check_source_freshness(spark: SparkSession, base: str, as_of: str = "2021-01
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def raw_table_tests() -> list[DataTest]:
+    """Checks declared on the raw tables, run before anything is loaded from them."""
+    return [
+        DataTest("yellow_trips", "not_null", ("tpep_pickup_datetime",)),
+        DataTest("yellow_trips", "not_null", ("vendorid",)),
+        DataTest("yellow_trips", "non_negative", ("fare_amount",)),
+        DataTest("yellow_trips", "non_negative", ("total_amount",)),
+        DataTest("yellow_trips", "min_max", ("trip_distance",), (0, 100)),
+        DataTest("yellow_trips", "accepted_values", ("ratecodeid",), ACCEPTED_RATE_CODES),
+        DataTest("yellow_trips", "relationships", ("pulocationid",), parent="taxi_zones", parent_column="locationid"),
+        DataTest("green_trips", "not_null", ("lpep_pickup_datetime",)),
+        DataTest("green_trips", "non_negative", ("fare_amount",)),
+        DataTest("green_trips", "min_max", ("trip_distance",), (0, 100)),
+        DataTest("green_trips", "relationships", ("pulocationid",), parent="taxi_zones", parent_column="locationid"),
+        DataTest("green_trips", "relationships", ("dolocationid",), parent="taxi_zones", parent_column="locationid"),
+        DataTest("fhv_trips", "not_null", ("dispatching_base_num",)),
+        DataTest("fhv_trips", "pattern", ("dispatching_base_num",), (BASE_CODE_PATTERN,)),
+        DataTest("taxi_zones", "unique", ("locationid",)),
+        DataTest("taxi_zones", "not_null", ("locationid",)),
+        DataTest("taxi_zones", "unique", ("zone",)),
+        DataTest("payment_types", "unique", ("payment_type",)),
+    ]
+
+
+def raw_data_checks(spark: SparkSession, base: str) -> DataFrame:
+    """Run the raw tables' declared checks in one job: failing rows (or values) per check."""
+    raw = {name: tables.read_table(spark, base, name)
+           for name in ("yellow_trips", "green_trips", "fhv_trips", "taxi_zones", "payment_types")}
+    # Yellow zone IDs arrive as text ('2' or '2.0'); relate them to the lookup by their number.
+    raw["yellow_trips"] = raw["yellow_trips"].withColumn(
+        "pulocationid", F.col("pulocationid").try_cast("double").try_cast("int"))
+    return quality.run_suite(raw_table_tests(), raw)
+
+
 # ----------------------------------------------------------------------------
 # The warehouse's declared tests.
 

@@ -105,3 +105,49 @@ _MODEL_SQL = [("dim_zones", w.DIM_ZONES_SQL), ("stg_green_trips", w.STG_GREEN_TR
 WAREHOUSE_BUILD_SUMMARY_SQL = "\nunion all\n".join(
     [f"select '{name}' as model, count(*) as rows from ({sql})" for name, sql in _MODEL_SQL]
     + [f"select 'tests', count(*) filter (where status = 'fail') from ({WAREHOUSE_DATA_TESTS_SQL})"])
+
+
+def _rows(table: str, test: str, col: str, cond: str) -> str:
+    return (f"select '{table}' as model, '{test}' as test, '{col}' as column_name, "
+            f"count(*) filter (where {cond}) as failing_rows from {table}")
+
+
+def _orphans(table: str, col: str, parent: str) -> str:
+    return (f"select '{table}' as model, 'relationships' as test, '{col}' as column_name, count(*) as failing_rows "
+            f"from {table} where {col} is not null and {col} not in (select {parent} from taxi_zones)")
+
+
+def _dupes(table: str, col: str) -> str:
+    return (f"select '{table}' as model, 'unique' as test, '{col}' as column_name, count(*) as failing_rows "
+            f"from (select {col} from {table} where {col} is not null group by {col} having count(*) > 1)")
+
+
+_RAW_CHECKS = [
+    _rows("yellow_trips", "not_null", "tpep_pickup_datetime", "tpep_pickup_datetime is null"),
+    _rows("yellow_trips", "not_null", "vendorid", "vendorid is null"),
+    _rows("yellow_trips", "non_negative", "fare_amount", "fare_amount < 0"),
+    _rows("yellow_trips", "non_negative", "total_amount", "total_amount < 0"),
+    _rows("yellow_trips", "min_max", "trip_distance", "trip_distance < 0 or trip_distance > 100"),
+    "select 'yellow_trips', 'accepted_values', 'ratecodeid', count(distinct ratecodeid) filter "
+    "(where ratecodeid not in ('1', '2', '3', '4', '5', '6')) from yellow_trips",
+    "select 'yellow_trips', 'relationships', 'pulocationid', count(*) from yellow_trips "
+    "where try_cast(try_cast(pulocationid as double) as integer) is not null "
+    "and try_cast(try_cast(pulocationid as double) as integer) not in (select locationid from taxi_zones)",
+    _rows("green_trips", "not_null", "lpep_pickup_datetime", "lpep_pickup_datetime is null"),
+    _rows("green_trips", "non_negative", "fare_amount", "fare_amount < 0"),
+    _rows("green_trips", "min_max", "trip_distance", "trip_distance < 0 or trip_distance > 100"),
+    _orphans("green_trips", "pulocationid", "locationid"),
+    _orphans("green_trips", "dolocationid", "locationid"),
+    _rows("fhv_trips", "not_null", "dispatching_base_num", "dispatching_base_num is null"),
+    _rows("fhv_trips", "pattern", "dispatching_base_num",
+          "dispatching_base_num is not null and not regexp_full_match(dispatching_base_num, 'B[0-9]{5}')"),
+    _dupes("taxi_zones", "locationid"),
+    _rows("taxi_zones", "not_null", "locationid", "locationid is null"),
+    _dupes("taxi_zones", "zone"),
+    _dupes("payment_types", "payment_type"),
+]
+
+RAW_DATA_CHECKS_SQL = (
+    "select model, test, column_name, cast(failing_rows as bigint) as failing_rows, "
+    "case when failing_rows = 0 then 'pass' else 'fail' end as status from ("
+    + "\nunion all\n".join(_RAW_CHECKS) + ")")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.operators.layout import append_rows
@@ -24,11 +24,11 @@ def payment_share(recs: DataFrame, normalize_case: bool = False) -> DataFrame:
     """Count and percentage (half up, 2 places) per payment type.
 
     With ``normalize_case`` types that differ only by case merge (upper case).
-    The share divides by the grand total over the few aggregated rows.
+    The share divides by the grand total, a scalar subquery over the counts.
     """
     pt = F.upper("payment_type") if normalize_case else F.col("payment_type")
     counts = recs.groupBy(pt.alias("payment_type")).agg(F.count(F.lit(1)).alias("count"))
-    total = F.sum("count").over(Window.partitionBy())
+    total = counts.agg(F.sum("count")).scalar()
     return (counts.withColumn("percentage", F.round(F.col("count") * 100.0 / total, 2))
             .orderBy(F.col("count").desc(), F.col("payment_type").asc_nulls_last()))
 

@@ -24,7 +24,10 @@ def payment_share(recs: DataFrame, normalize_case: bool = False) -> DataFrame:
     """Count and percentage (half up, 2 places) per payment type.
 
     With ``normalize_case`` types that differ only by case merge (upper case).
-    The share divides by the grand total over the few aggregated rows.
+    The share divides by the grand total, a window over the aggregated rows:
+    one row per payment type, so nothing but those few rows meets in one task,
+    and the records are computed once (a scalar subquery would compute them
+    a second time).
     """
     pt = F.upper("payment_type") if normalize_case else F.col("payment_type")
     counts = recs.groupBy(pt.alias("payment_type")).agg(F.count(F.lit(1)).alias("count"))

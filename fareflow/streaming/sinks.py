@@ -2,9 +2,10 @@
 
 Window results are written under a primary key. Each micro-batch replaces the
 rows of its keys and inserts the rest; a row flagged ``_deleted`` removes its
-key (it stays as a tombstone, so a day partition never has to be emptied). The table is Parquet partitioned by the day of ``window_start``; a batch
-rewrites only the day partitions it touches (dynamic partition overwrite), so
-its cost follows the batch, not the table. Replaying a batch after a failure
+key (it stays as a tombstone, so a day partition never has to be emptied).
+The table is Parquet partitioned by the day of ``window_start``; a batch
+rewrites only the day partitions it touches (dynamic partition overwrite,
+about one file per day), so its cost follows the batch, not the table. Replaying a batch after a failure
 rewrites the same keys with the same values.
 """
 
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareflow.operators.layout import write_partitioned
+
 DELETED = "_deleted"
 _DAY = "_window_day"
 
@@ -50,8 +53,7 @@ class KeyedTable:
                 result = kept.unionByName(incoming.select(*kept.columns))
             else:
                 result = incoming
-            (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(_DAY).parquet(self.path))
+            write_partitioned(result, self.path, [_DAY], self.keys, mode="overwrite", dynamic=True)
         finally:
             batch.unpersist()
 

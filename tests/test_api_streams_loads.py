@@ -271,3 +271,43 @@ def test_inferred_records_equal_declared_records(spark, data_root):
         inferred = api.records_inferred(spark, pages, fresh_dir(spark, "test_inferred")).select(*api.LOADED_COLUMNS)
         declared = api.records(pages).select(*api.LOADED_COLUMNS)
         assert sorted(map(tuple, inferred.collect()), key=str) == sorted(map(tuple, declared.collect()), key=str)
+
+
+def test_stream_sessions_match_brute_force_over_on_time_messages(spark):
+    import random
+    from datetime import timedelta
+
+    # Made-up messages in three arrivals; about one in ten is stamped 20 or 90 minutes in the past.
+    rng = random.Random(11)
+    arrivals, t = [], T("2025-10-01 00:00:00")
+    for _ in range(3):
+        batch = []
+        for _ in range(120):
+            t = t + timedelta(seconds=rng.choice([30, 200, 300, 301, 700]))
+            late = rng.random() < 0.1
+            ts = t - timedelta(minutes=rng.choice([20, 90])) if late else t
+            batch.append((ts, rng.choice([1, 1, 2, 3]), rng.choice([None, 4.0, 9.5])))
+        arrivals.append(batch)
+    landing, work = fresh_dir(spark, "test_bf_in"), fresh_dir(spark, "test_bf")
+    offset, kept, newest = 0, [], None
+    for batch in arrivals:
+        rows = []
+        for ts, zone, amount in batch:
+            amt = "null" if amount is None else amount
+            rows.append((offset, "t", ts, f'{{"lpep_pickup_datetime": "{ts:%Y-%m-%d %H:%M:%S}", '
+                                          f'"PULocationID": {zone}, "total_amount": {amt}}}'))
+            offset += 1
+            watermark = None if newest is None else newest - timedelta(seconds=5)
+            if watermark is None or ts + timedelta(minutes=5) > watermark:
+                kept.append((ts, zone, amount))
+        batch_newest = max(b[0] for b in batch)
+        newest = batch_newest if newest is None else max(newest, batch_newest)
+        spark.createDataFrame(rows, "offset bigint, topic string, broker_time timestamp_ntz, value string") \
+            .coalesce(1).write.mode("append").parquet(landing)
+    table = streams.KeyedTable(spark, f"{work}/table", streams.ZONE_KEYS)
+    jobs.run_to_table(jobs.zone_sessions(jobs.topic_stream(spark, landing, max_files_per_batch=1)), table,
+                      f"{work}/checkpoint")
+    got = sorted((r["window_start"], r["window_end"] - timedelta(minutes=5), r["PULocationID"], r["num_trips"],
+                  None if r["total_revenue"] is None else round(r["total_revenue"], 6))
+                 for r in table.read().collect())
+    assert got == _brute_force_sessions(kept)

@@ -277,7 +277,7 @@ def test_stream_sessions_match_brute_force_over_on_time_messages(spark):
     import random
     from datetime import timedelta
 
-    # Made-up messages in three arrivals; about one in ten is stamped 20 or 90 minutes in the past.
+    # Made-up messages in three arrivals; about one in ten is stamped 20 minutes to 10 hours in the past.
     rng = random.Random(11)
     arrivals, t = [], T("2025-10-01 00:00:00")
     for _ in range(3):
@@ -285,7 +285,7 @@ def test_stream_sessions_match_brute_force_over_on_time_messages(spark):
         for _ in range(120):
             t = t + timedelta(seconds=rng.choice([30, 200, 300, 301, 700]))
             late = rng.random() < 0.1
-            ts = t - timedelta(minutes=rng.choice([20, 90])) if late else t
+            ts = t - timedelta(minutes=rng.choice([20, 90, 600])) if late else t
             batch.append((ts, rng.choice([1, 1, 2, 3]), rng.choice([None, 4.0, 9.5])))
         arrivals.append(batch)
     landing, work = fresh_dir(spark, "test_bf_in"), fresh_dir(spark, "test_bf")

@@ -311,3 +311,28 @@ def test_stream_sessions_match_brute_force_over_on_time_messages(spark):
                   None if r["total_revenue"] is None else round(r["total_revenue"], 6))
                  for r in table.read().collect())
     assert got == _brute_force_sessions(kept)
+
+
+def test_conversion_skips_months_already_converted(spark):
+    root = fresh_dir(spark, "test_convert_csv").replace("file:", "")
+    header = [f.name for f in loads.RAW_BY_SERVICE["fhv"].fields]
+    for month, n in (("2019-01", 2), ("2019-02", 3)):
+        rows = [["B00001", f"{month}-05 10:00:00", None, 1, 2, None, None]] * n
+        _write_month(root, f"fhv_tripdata_{month}.csv.gz", rows, header)
+    out = fresh_dir(spark, "test_converted")
+    first = {(r["month"], r["rows_written"], r["converted_now"])
+             for r in loads.convert_months(spark, root, out, services=("fhv",)).collect()}
+    second = {(r["month"], r["rows_written"], r["converted_now"])
+              for r in loads.convert_months(spark, root, out, services=("fhv",)).collect()}
+    assert first == {("2019-01", 2, True), ("2019-02", 3, True)}
+    assert second == {("2019-01", 2, False), ("2019-02", 3, False)}
+
+
+def test_creating_tables_twice_changes_nothing(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    first = sorted(map(tuple, loads.create_tables_if_absent(spark, base, namespace="test_trip_data").collect()))
+    spark.table("test_trip_data.green_tripdata_staging").limit(0).write.mode("append").saveAsTable(
+        "test_trip_data.green_tripdata_staging")
+    second = sorted(map(tuple, loads.create_tables_if_absent(spark, base, namespace="test_trip_data").collect()))
+    assert first == second == [("green_tripdata", 22, 0), ("green_tripdata_staging", 22, 0),
+                               ("yellow_tripdata", 20, 0), ("yellow_tripdata_staging", 20, 0)]

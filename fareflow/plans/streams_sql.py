@@ -25,6 +25,8 @@ select time_bucket(interval 1 hour, event_time) as window_start, zone as PULocat
   count(*) as num_trips, sum(total_amount) as total_revenue
 from ({_VALID}) group by 1, 2"""
 
+ZONE_WINDOWS_5MIN_SQL = ZONE_WINDOWS_SQL.replace("interval 1 hour", "interval 5 minute")
+
 HOURLY_TIPS_SQL = f"""
 select time_bucket(interval 1 hour, event_time) as window_start,
   time_bucket(interval 1 hour, event_time) + interval 1 hour as window_end, sum(tip_amount) as total_tip

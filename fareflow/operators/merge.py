@@ -8,6 +8,7 @@ on the key columns (only the key columns of the target are shuffled).
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import date
 
@@ -173,23 +174,56 @@ class PartitionedTable:
     so every version of a key lives in one partition.
     """
 
+    SCHEMA_FILE = "_table_schema.json"
+
     def __init__(self, spark: SparkSession, path: str, partition_col: str, derive: Column):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_col = partition_col
         self.derive = derive
 
-    def exists(self) -> bool:
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def exists(self) -> bool:
+        fs, p = self._fs(self.path)
         return bool(fs.exists(p)) and len(fs.listStatus(p)) > 0
 
     def _tagged(self, df: DataFrame) -> DataFrame:
         return df.withColumn(self.partition_col, self.derive)
 
+    def _stored_schema(self) -> StructType | None:
+        fs, p = self._fs(f"{self.path}/{self.SCHEMA_FILE}")
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return StructType.fromJson(json.loads(text))
+
+    def _store_schema(self, written: StructType, keep_old: bool) -> None:
+        """Record the table's columns: the old ones plus any the last write added."""
+        old = self._stored_schema() if keep_old else None
+        fields = list(old.fields) if old else []
+        known = {f.name.lower() for f in fields}
+        fields += [f for f in written.fields if f.name.lower() not in known]
+        fs, p = self._fs(f"{self.path}/{self.SCHEMA_FILE}")
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(json.dumps(StructType(fields).jsonValue()).encode("utf-8")))
+        finally:
+            out.close()
+
     def _raw(self) -> DataFrame:
-        # Partitions rewritten by an upsert may carry new columns; merge the file schemas.
+        # The recorded schema covers columns added by later writes, so no file footers are read;
+        # a table without one falls back to merging the footers' schemas.
+        schema = self._stored_schema()
+        if schema is not None:
+            return self.spark.read.schema(schema).parquet(self.path)
         return self.spark.read.option("mergeSchema", "true").parquet(self.path)
 
     def read(self) -> DataFrame | None:
@@ -198,7 +232,9 @@ class PartitionedTable:
 
     def replace_all(self, df: DataFrame) -> DataFrame:
         """Overwrite the whole table with ``df`` (partitions absent from ``df`` are removed)."""
-        write_partitioned(self._tagged(df), self.path, [self.partition_col], mode="overwrite")
+        tagged = self._tagged(df)
+        write_partitioned(tagged, self.path, [self.partition_col], mode="overwrite")
+        self._store_schema(tagged.schema, keep_old=False)
         return self.read()
 
     def _touched(self, df: DataFrame) -> list:
@@ -208,6 +244,7 @@ class PartitionedTable:
     def _rewrite(self, contents: DataFrame, cleared: Sequence = ()) -> DataFrame:
         """Replace the partitions present in ``contents`` (tagged rows); empty the ``cleared`` ones."""
         write_partitioned(contents, self.path, [self.partition_col], mode="overwrite", dynamic=True)
+        self._store_schema(contents.schema, keep_old=True)
         schema = self._raw().drop(self.partition_col).schema
         for value in cleared:
             self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(
@@ -261,9 +298,10 @@ class PartitionedTable:
         timestamp): the greatest value must then sit in the greatest partition.
         Partitions emptied by a replace are skipped.
         """
+        raw = self._raw()
+        kind = raw.schema[self.partition_col].dataType
         for value in reversed(self.partition_values()):
-            top = self._raw().filter(F.col(self.partition_col) == F.lit(value).cast(
-                self._raw().schema[self.partition_col].dataType)).agg(F.max(column)).first()[0]
+            top = raw.filter(F.col(self.partition_col) == F.lit(value).cast(kind)).agg(F.max(column)).first()[0]
             if top is not None:
                 return top
         return None

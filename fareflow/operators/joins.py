@@ -11,16 +11,44 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+_CHECKED: dict[tuple, bool] = {}
+
+
+def _version(lookup: DataFrame) -> tuple | None:
+    """The lookup's input files with their sizes and change times, or None if it reads none."""
+    files = lookup.inputFiles()
+    if not files:
+        return None
+    jvm = lookup.sparkSession.sparkContext._jvm
+    conf = lookup.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for f in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        out.append((f, status.getLen(), status.getModificationTime()))
+    return tuple(out)
+
+
 def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``lookup`` for broadcast only if it holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows. Past the bound the frame is
     returned unmarked and Spark plans a shuffle join (or AQE converts it at run
-    time if it turns out small after filtering).
+    time if it turns out small after filtering). The outcome is remembered per
+    plan and version of its input files, so a lookup read by many queries is
+    counted once until its files change.
     """
-    if lookup.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(lookup)
-    return lookup
+    try:
+        version = _version(lookup)
+        key = (lookup.semanticHash(), max_rows, version) if version else None
+    except Exception:
+        key = None
+    small = _CHECKED.get(key) if key else None
+    if small is None:
+        small = lookup.limit(max_rows + 1).count() <= max_rows
+        if key:
+            _CHECKED[key] = small
+    return F.broadcast(lookup) if small else lookup
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Column | str | list, how: str = "left",

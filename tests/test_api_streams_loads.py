@@ -336,3 +336,17 @@ def test_creating_tables_twice_changes_nothing(spark, data_root):
     second = sorted(map(tuple, loads.create_tables_if_absent(spark, base, namespace="test_trip_data").collect()))
     assert first == second == [("green_tripdata", 22, 0), ("green_tripdata_staging", 22, 0),
                                ("yellow_tripdata", 20, 0), ("yellow_tripdata_staging", 20, 0)]
+
+
+def test_periodic_trigger_drain_matches_available_now(spark):
+    topic = _topic(spark, [("2025-10-01 00:00:00", 1, ""), ("2025-10-01 00:30:00", 1, ""),
+                           ("2025-10-01 01:10:00", 2, "")])
+    results = []
+    for drain in (False, True):
+        landing, work = fresh_dir(spark, "test_drain_in"), fresh_dir(spark, "test_drain")
+        topic.coalesce(1).write.parquet(landing)
+        table = streams.KeyedTable(spark, f"{work}/table", streams.ZONE_KEYS)
+        jobs.run_to_table(jobs.zone_windows(jobs.topic_stream(spark, landing)), table, f"{work}/checkpoint",
+                          drain=drain)
+        results.append(sorted(map(tuple, table.read().select(*streams.ZONE_KEYS, "num_trips").collect())))
+    assert results[0] == results[1] and len(results[0]) == 3

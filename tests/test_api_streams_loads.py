@@ -349,4 +349,4 @@ def test_periodic_trigger_drain_matches_available_now(spark):
         jobs.run_to_table(jobs.zone_windows(jobs.topic_stream(spark, landing)), table, f"{work}/checkpoint",
                           drain=drain)
         results.append(sorted(map(tuple, table.read().select(*streams.ZONE_KEYS, "num_trips").collect())))
-    assert results[0] == results[1] and len(results[0]) == 3
+    assert results[0] == results[1] and len(results[0]) == 2

@@ -142,3 +142,15 @@ def test_only_scratch_folders_made_here_are_deleted(spark, data_root):
     discard(spark, made)
     with pytest.raises(ValueError):
         discard(spark, f"{data_root}/sf0.001")
+
+
+def test_lookup_join_and_new_columns(spark):
+    from fareflow.operators.joins import lookup_join
+
+    facts = spark.createDataFrame([(1, 10.0), (2, 5.0), (9, 1.0)], "zone int, amount double")
+    zones = spark.createDataFrame([(1, "A"), (2, "B")], "zone int, name string")
+    joined = sorted(map(tuple, lookup_join(facts, zones, "zone").select("zone", "name").collect()))
+    assert joined == [(1, "A"), (2, "B"), (9, None)]
+    widened = merge.append_new_columns(zones, facts)
+    assert widened.columns == ["zone", "name", "amount"]
+    assert [r["amount"] for r in widened.collect()] == [None, None]

@@ -24,6 +24,7 @@ _NULL_TOKEN = "_null_"
 
 
 def col_of(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

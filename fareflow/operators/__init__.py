@@ -1,0 +1 @@
+"""Reusable DataFrame operators: joins, deduplication, checks, merges and layouts."""

@@ -16,6 +16,7 @@ def load_api(spark: SparkSession, base: str) -> DataFrame:
 
 
 def date_span(recs: DataFrame) -> DataFrame:
+    """First pickup and last dropoff of the records."""
     return recs.agg(F.min("trip_pickup_date_time").alias("start_date"),
                     F.max("trip_dropoff_date_time").alias("end_date"))
 
@@ -37,6 +38,7 @@ def payment_share(recs: DataFrame, normalize_case: bool = False) -> DataFrame:
 
 
 def total_tips(recs: DataFrame) -> DataFrame:
+    """Sum of tips over all records (missing tips skipped), half up to 2 places."""
     return recs.agg(F.round(F.sum("tip_amt"), 2).alias("total_tips"))
 
 

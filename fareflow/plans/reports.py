@@ -49,12 +49,14 @@ def with_rank(top: DataFrame, *order: Column) -> DataFrame:
 
 
 def short_trips(green: DataFrame, month: str = "2019-11", max_distance: float = 1.0) -> DataFrame:
+    """Trips picked up in ``month`` with a distance of at most ``max_distance`` (NULL distance not counted)."""
     lo, hi = month_bounds(month)
     return (green.filter(between("lpep_pickup_datetime", lo, hi) & (F.col("trip_distance") <= max_distance))
             .agg(F.count(F.lit(1)).alias("trips")))
 
 
 def longest_trip_day(green: DataFrame, below: float = 100.0) -> DataFrame:
+    """Pickup date and distance of the longest trip under ``below`` miles; ties go to the earliest pickup."""
     return (green.filter(F.col("trip_distance") < below)
             .orderBy(F.col("trip_distance").desc(), F.col("lpep_pickup_datetime").asc())
             .limit(1)
@@ -63,6 +65,8 @@ def longest_trip_day(green: DataFrame, below: float = 100.0) -> DataFrame:
 
 def top_pickup_zone(green: DataFrame, zone_lookup: DataFrame, after: str = "2019-11-17 00:00:00",
                     before: str = "2019-11-19 00:00:00") -> DataFrame:
+    """Zone name with the highest total amount for pickups strictly inside the range; trips without a zone
+    are left out, IDs sharing a name add up, ties go to the smaller name."""
     trips = green.filter(between("lpep_pickup_datetime", after, before, lo_open=True, hi_open=True))
     z = bounded_broadcast(zone_lookup.select("locationid", "zone"))
     return (trips.join(z, F.col("pulocationid") == F.col("locationid"), "inner")
@@ -73,6 +77,8 @@ def top_pickup_zone(green: DataFrame, zone_lookup: DataFrame, after: str = "2019
 
 def top_tip_dropoff(green: DataFrame, zone_lookup: DataFrame, pickup_zone_id: int = 82,
                     month: str = "2019-11") -> DataFrame:
+    """Dropoff zone of the largest tip from pickups in the named zone of ``pickup_zone_id`` during ``month``;
+    ties go to the earliest pickup, then the smaller dropoff zone name."""
     lo, hi = month_bounds(month)
     z = bounded_broadcast(zone_lookup.select("locationid", "zone"))
     target = z.filter(F.col("locationid") == pickup_zone_id).select(F.col("zone").alias("_target"))
@@ -88,6 +94,7 @@ def top_tip_dropoff(green: DataFrame, zone_lookup: DataFrame, pickup_zone_id: in
 
 
 def distinct_locations(yellow: DataFrame) -> DataFrame:
+    """Distinct pickup zones and distinct pickup-dropoff pairs (both non-NULL), compared as stored."""
     pu, do = F.col("pulocationid"), F.col("dolocationid")
     return yellow.agg(
         F.count_distinct(pu).alias("pickup_zones"),
@@ -96,14 +103,17 @@ def distinct_locations(yellow: DataFrame) -> DataFrame:
 
 
 def zero_fares(yellow: DataFrame) -> DataFrame:
+    """Trips whose fare equals 0 (negative zero included, NULL not)."""
     return yellow.agg(F.count_if(F.col("fare_amount") == 0).alias("trips"))
 
 
 def fhv_with_base(fhv: DataFrame) -> DataFrame:
+    """For-hire trips that name a dispatching base."""
     return fhv.agg(F.count("dispatching_base_num").alias("trips"))
 
 
 def trips_on_day(yellow: DataFrame, day: str = "2020-11-15") -> DataFrame:
+    """Trips picked up on ``day`` (a half-open day range on the raw column)."""
     start = datetime.fromisoformat(day)
     end = start + timedelta(days=1)
     return (yellow.filter(between("tpep_pickup_datetime", str(start), str(end)))
@@ -111,6 +121,8 @@ def trips_on_day(yellow: DataFrame, day: str = "2020-11-15") -> DataFrame:
 
 
 def longest_durations(yellow: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` longest trips in hours (half up, 3 places), numbered; NULL dropoffs never rank,
+    ties go to the earlier pickup, then the earlier dropoff."""
     order = [F.col("trip_duration").desc(), F.col("tpep_pickup_datetime").asc(),
              F.col("tpep_dropoff_datetime").asc()]
     top = (yellow.filter(F.col("tpep_dropoff_datetime").isNotNull())
@@ -121,6 +133,8 @@ def longest_durations(yellow: DataFrame, k: int = 5) -> DataFrame:
 
 
 def rarest_zones(yellow: DataFrame, zone_lookup: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` least-used pickup zone IDs with their names; counts are taken before the broadcast join,
+    IDs without a zone row are left out, ties go to the smaller ID."""
     counts = (yellow.select(strict_int_from_text("pulocationid").alias("locationid"))
               .filter(F.col("locationid").isNotNull())
               .groupBy("locationid").agg(F.count(F.lit(1)).alias("location_count")))
@@ -135,10 +149,13 @@ def rarest_zones(yellow: DataFrame, zone_lookup: DataFrame, k: int = 5) -> DataF
 
 
 def mart_size(mart: DataFrame) -> DataFrame:
+    """Number of rows in the revenue mart."""
     return mart.agg(F.count(F.lit(1)).alias("rows"))
 
 
 def best_zone_year(mart: DataFrame, service: str = "Green", year: int = 2020) -> DataFrame:
+    """Zone with the highest summed total for ``service`` in ``year``, read as a month range so the
+    filter reaches the scan; ties go to the smaller name."""
     lo, hi = date(year, 1, 1), date(year + 1, 1, 1)
     m = F.col("revenue_month")
     return (mart.filter((F.col("service_type") == service) & (m >= F.lit(lo)) & (m < F.lit(hi)))
@@ -147,6 +164,7 @@ def best_zone_year(mart: DataFrame, service: str = "Green", year: int = 2020) ->
 
 
 def trips_in_month(mart: DataFrame, service: str = "Green", month: str = "2019-10") -> DataFrame:
+    """Trips of ``service`` in ``month`` according to the mart (0 when none)."""
     first = date.fromisoformat(f"{month}-01")
     return (mart.filter((F.col("service_type") == service) & (F.col("revenue_month") == F.lit(first)))
             .agg(F.coalesce(F.sum("total_monthly_trips"), F.lit(0)).cast("bigint").alias("trips")))

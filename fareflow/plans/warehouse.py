@@ -194,16 +194,19 @@ def monthly_zone_revenue(fct: DataFrame) -> DataFrame:
 
 
 def staged(spark: SparkSession, base: str, window: tuple[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Staged green and yellow trips of a data folder, optionally limited to a pickup window."""
     return (stage_green(tables.raw_trips_spread(spark, base, "green"), window),
             stage_yellow(tables.raw_trips_spread(spark, base, "yellow"), window))
 
 
 def int_trips(spark: SparkSession, base: str, window: tuple[str, str] | None = None) -> DataFrame:
+    """Deduplicated, identified trips of a data folder."""
     g, y = staged(spark, base, window)
     return dedup_trips(union_trips(g, y), tables.payment_types(spark, base))
 
 
 def fct_trips(spark: SparkSession, base: str, window: tuple[str, str] | None = None) -> DataFrame:
+    """The trip fact of a data folder, as a lazy plan (not written)."""
     return build_fct_trips(int_trips(spark, base, window), build_dim_zones(tables.zones(spark, base)))
 
 

@@ -1,0 +1 @@
+"""Readers: named tables, monthly files, the paged API and JDBC."""

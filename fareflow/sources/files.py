@@ -50,6 +50,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -81,6 +82,7 @@ def read_typed_csv(spark: SparkSession, paths: Sequence[str] | str, schema: Stru
 
 
 def read_service_csv(spark: SparkSession, paths: Sequence[str] | str, service: str) -> DataFrame:
+    """Monthly CSV files of ``service`` read with that service's declared schema."""
     return read_typed_csv(spark, paths, RAW_BY_SERVICE[service])
 
 
@@ -90,6 +92,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def lower_names(df: DataFrame) -> DataFrame:
+    """The frame with every column name in lower case."""
     return df.toDF(*[c.lower() for c in df.columns])
 
 

@@ -36,10 +36,12 @@ def raw_trips(spark: SparkSession, base: str, service: str) -> DataFrame:
 
 
 def zones(spark: SparkSession, base: str) -> DataFrame:
+    """The zone lookup of a data folder."""
     return read_table(spark, base, "taxi_zones")
 
 
 def payment_types(spark: SparkSession, base: str) -> DataFrame:
+    """The payment-code lookup of a data folder."""
     return read_table(spark, base, "payment_types")
 
 

@@ -7,10 +7,30 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm import byte_network, language_filter, likelihood_rules, line_index, near_duplicates, sequence_packing, severity
+from fareflow.llm import (
+    byte_network,
+    hash_forest,
+    language_filter,
+    likelihood_rules,
+    line_index,
+    near_duplicates,
+    secret_forest,
+    sequence_packing,
+    severity,
+    word_encoding,
+)
 from fareflow.llm.common import id_remainder
 from fareflow.sources.tables import read_table
 
+#: How byte-level vocabularies of this family cut a text into pre-tokens.
+SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+
+
+def vector_neighbours(spark: SparkSession, folder: str, every: int = 20) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by ``every``."""
+    vectors = read_table(spark, folder, "embeddings")
+    return hash_forest.nearest(vectors, vectors.where(F.col("vec_id") % every == 0))
+
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from two thirds of the labelled ones; held_out marks the rest."""
@@ -59,3 +79,16 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicates of every document."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the text decoded from them."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoded = word_encoding.encode_documents(read_table(spark, folder, "documents"), path, SPLIT_PATTERN)
+    return word_encoding.encoding_digests(word_encoding.decode_documents(encoded, path))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Confirmed secrets in all documents, one row each, without their values."""
+    docs = read_table(spark, folder, "documents")
+    return secret_forest.scan_secrets(docs, secret_forest.train_on_corpus(docs))

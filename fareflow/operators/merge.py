@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareflow.operators.layout import write_partitioned
+from fareflow.session import fresh_dir
 
 
 def insert_only(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
@@ -126,6 +127,12 @@ def scd2(history: DataFrame | None, snapshot: DataFrame, key: str, tracked: Sequ
     return closed.unionByName(unchanged).unionByName(to_close).unionByName(to_open)
 
 
+def one_of(column: str, values: Sequence) -> Column:
+    """Whether ``column`` holds one of ``values``; a None among them matches NULL."""
+    found = F.col(column).isin([v for v in values if v is not None])
+    return found | F.col(column).isNull() if None in values else found
+
+
 class VersionedTable:
     """A Parquet table kept as numbered version folders under ``root``.
 
@@ -241,8 +248,19 @@ class PartitionedTable:
         # One value per partition the batch touches: bounded by the partition count, not the rows.
         return [r[0] for r in self._tagged(df).select(self.partition_col).distinct().collect()]
 
+    def _current(self, batch: DataFrame) -> DataFrame:
+        """The table's rows in the partitions that ``batch`` touches, the one without a value included."""
+        return self._raw().filter(one_of(self.partition_col, self._touched(batch))).drop(self.partition_col)
+
     def _rewrite(self, contents: DataFrame, cleared: Sequence = ()) -> DataFrame:
-        """Replace the partitions present in ``contents`` (tagged rows); empty the ``cleared`` ones."""
+        """Replace the partitions present in ``contents`` (tagged rows); empty the ``cleared`` ones.
+
+        The new contents are complete in a staging folder before any partition is
+        replaced, so a job that dies meanwhile has lost no row.
+        """
+        staging = fresh_dir(self.spark, "merged_rows")
+        contents.write.parquet(staging)
+        contents = self.spark.read.schema(contents.schema).parquet(staging)
         write_partitioned(contents, self.path, [self.partition_col], mode="overwrite", dynamic=True)
         self._store_schema(contents.schema, keep_old=True)
         schema = self._raw().drop(self.partition_col).schema
@@ -255,17 +273,13 @@ class PartitionedTable:
         """Replace rows whose keys occur in ``batch`` and insert the rest."""
         if not self.exists():
             return self.replace_all(batch)
-        parts = self._touched(batch)
-        current = self._raw().filter(F.col(self.partition_col).isin(parts)).drop(self.partition_col)
-        return self._rewrite(self._tagged(upsert(current, batch, keys)))
+        return self._rewrite(self._tagged(upsert(self._current(batch), batch, keys)))
 
     def delete_insert(self, batch: DataFrame, key: str) -> DataFrame:
         """Remove every row whose ``key`` value occurs in ``batch``, then insert ``batch``."""
         if not self.exists():
             return self.replace_all(batch)
-        parts = self._touched(batch)
-        current = self._raw().filter(F.col(self.partition_col).isin(parts)).drop(self.partition_col)
-        return self._rewrite(self._tagged(delete_insert(current, batch, key)))
+        return self._rewrite(self._tagged(delete_insert(self._current(batch), batch, key)))
 
     def replace_interval(self, fresh: DataFrame, ts: str, lo: str, hi: str) -> DataFrame:
         """Swap the rows of ``[lo, hi)`` on ``ts`` for ``fresh`` rows, touching only those partitions."""

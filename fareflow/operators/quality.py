@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from fareflow.operators.joins import bounded_broadcast
 
 
 class ContractViolation(ValueError):
@@ -65,7 +64,7 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, parent
     """
     keys = parent.select(F.col(parent_column).alias("_parent")).filter(F.col("_parent").isNotNull()).distinct()
     counted = child.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
-    return counted.join(bounded_broadcast(keys), F.col(column) == F.col("_parent"), "left_anti")
+    return counted.join(keys, F.col(column) == F.col("_parent"), "left_anti")
 
 
 SIGN_RULES = {

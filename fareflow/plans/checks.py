@@ -176,8 +176,8 @@ def build_models(spark: SparkSession, base: str, out_dir: str,
                 f.result()
 
     first = dict(dim_zones=warehouse.build_dim_zones(tables.zones(spark, base)),
-                 stg_green_trips=warehouse.stage_green(tables.raw_trips_spread(spark, base, "green"), window),
-                 stg_yellow_trips=warehouse.stage_yellow(tables.raw_trips_spread(spark, base, "yellow"), window))
+                 stg_green_trips=warehouse.stage_green(tables.raw_trips(spark, base, "green"), window),
+                 stg_yellow_trips=warehouse.stage_yellow(tables.raw_trips(spark, base, "yellow"), window))
     if all_models:
         first["stg_fhv_trips"] = warehouse.stage_fhv(tables.raw_trips(spark, base, "fhv"))
     layer(**first)

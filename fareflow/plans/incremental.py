@@ -39,8 +39,11 @@ def refresh_fact(table: PartitionedTable, fresh_fact: DataFrame, full_refresh: b
       absent or empty table loads all;
     * ``full_refresh``: rebuild from scratch, unless the table is ``protected``,
       in which case it is returned unchanged.
+
+    All declared columns must be there with their types; further ones are added to the table.
     """
-    enforce_contract(fresh_fact, FCT_TRIPS_CONTRACT)
+    declared = {f.name for f in FCT_TRIPS_CONTRACT.fields}
+    enforce_contract(fresh_fact.select(*[c for c in fresh_fact.columns if c in declared]), FCT_TRIPS_CONTRACT)
     if full_refresh:
         if protected and table.exists():
             return table.read()

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions.columns import duration_hours, strict_int_from_text
-from fareflow.operators.joins import bounded_broadcast
 from fareflow.plans import warehouse
 from fareflow.sources import tables
 
@@ -68,7 +67,7 @@ def top_pickup_zone(green: DataFrame, zone_lookup: DataFrame, after: str = "2019
     """Zone name with the highest total amount for pickups strictly inside the range; trips without a zone
     are left out, IDs sharing a name add up, ties go to the smaller name."""
     trips = green.filter(between("lpep_pickup_datetime", after, before, lo_open=True, hi_open=True))
-    z = bounded_broadcast(zone_lookup.select("locationid", "zone"))
+    z = zone_lookup.select("locationid", "zone")
     return (trips.join(z, F.col("pulocationid") == F.col("locationid"), "inner")
             .groupBy("zone").agg(F.sum("total_amount").alias("total_amount"))
             .orderBy(F.col("total_amount").desc_nulls_last(), F.col("zone").asc_nulls_last())
@@ -80,13 +79,13 @@ def top_tip_dropoff(green: DataFrame, zone_lookup: DataFrame, pickup_zone_id: in
     """Dropoff zone of the largest tip from pickups in the named zone of ``pickup_zone_id`` during ``month``;
     ties go to the earliest pickup, then the smaller dropoff zone name."""
     lo, hi = month_bounds(month)
-    z = bounded_broadcast(zone_lookup.select("locationid", "zone"))
+    z = zone_lookup.select("locationid", "zone")
     target = z.filter(F.col("locationid") == pickup_zone_id).select(F.col("zone").alias("_target"))
     pu = z.select(F.col("locationid").alias("_pu"), F.col("zone").alias("_pu_zone"))
     do = z.select(F.col("locationid").alias("_do"), F.col("zone").alias("dropoff_zone"))
     trips = (green.filter(between("lpep_pickup_datetime", lo, hi))
              .join(pu, F.col("pulocationid") == F.col("_pu"), "inner")
-             .join(F.broadcast(target), F.col("_pu_zone") == F.col("_target"), "inner")
+             .join(target, F.col("_pu_zone") == F.col("_target"), "inner")
              .join(do, F.col("dolocationid") == F.col("_do"), "inner"))
     return (trips.orderBy(F.col("tip_amount").desc_nulls_last(), F.col("lpep_pickup_datetime").asc(),
                           F.col("dropoff_zone").asc_nulls_last())
@@ -138,7 +137,7 @@ def rarest_zones(yellow: DataFrame, zone_lookup: DataFrame, k: int = 5) -> DataF
     counts = (yellow.select(strict_int_from_text("pulocationid").alias("locationid"))
               .filter(F.col("locationid").isNotNull())
               .groupBy("locationid").agg(F.count(F.lit(1)).alias("location_count")))
-    z = bounded_broadcast(zone_lookup.select(F.col("locationid").cast("int").alias("locationid"), "zone"))
+    z = zone_lookup.select(F.col("locationid").cast("int").alias("locationid"), "zone")
     return (counts.join(z, "locationid", "inner")
             .orderBy(F.col("location_count").asc(), F.col("locationid").asc()).limit(k)
             .select("locationid", "zone", "location_count"))
@@ -231,12 +230,14 @@ def report_mart_size(spark: SparkSession, base: str) -> DataFrame:
 
 def report_best_zone_year(spark: SparkSession, base: str) -> DataFrame:
     """Highest-revenue green zone in 2020."""
-    return best_zone_year(warehouse.fct_monthly_zone_revenue(spark, base))
+    return best_zone_year(warehouse.fct_monthly_zone_revenue(
+        spark, base, ("2020-01-01 00:00:00", "2021-01-01 00:00:00")))
 
 
 def report_trips_in_month(spark: SparkSession, base: str) -> DataFrame:
     """Green trips in 2019-10 according to the mart."""
-    return trips_in_month(warehouse.fct_monthly_zone_revenue(spark, base))
+    return trips_in_month(warehouse.fct_monthly_zone_revenue(
+        spark, base, ("2019-10-01 00:00:00", "2019-11-01 00:00:00")))
 
 
 #: The rarest-zones report in Spark SQL, over the trip and zone tables registered as views.

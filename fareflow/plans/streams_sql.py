@@ -57,15 +57,3 @@ select * from ({ZONE_SESSIONS_SQL}) order by num_trips desc, window_start, PULoc
 
 TOP_TIP_HOUR_SQL = f"""
 select * from ({HOURLY_TIPS_SQL}) order by total_tip desc nulls last, window_start limit 1"""
-
-
-def _late(size: str) -> str:
-    return f"""
-select '{size}' as window_size, count(*) as valid_messages,
-  count(*) filter (where time_bucket(interval {size}, event_time) + interval {size} <= prev_max - interval 5 second)
-    as late_messages
-from (select *, max(event_time) over (order by "offset" rows between unbounded preceding and 1 preceding) as prev_max
-      from ({_VALID}))"""
-
-
-LATE_ROWS_SQL = _late("1 hour") + " union all " + _late("5 minutes")

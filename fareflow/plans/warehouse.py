@@ -29,7 +29,6 @@ from fareflow.functions.columns import (
     vendor_name,
 )
 from fareflow.operators.dedup import keep_first
-from fareflow.operators.joins import bounded_broadcast
 from fareflow.operators.quality import enforce_contract
 from fareflow.plans.incremental import trips_by_month
 from fareflow.schemas import FCT_TRIPS_CONTRACT
@@ -130,7 +129,7 @@ def dedup_trips(unioned: DataFrame, payment_lookup: DataFrame) -> DataFrame:
     pay = payment_lookup.select(F.col("payment_type").cast("int").alias("_pt"),
                                 F.col("description").alias("_desc"))
     joined = kept.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0))).join(
-        bounded_broadcast(pay), F.col("payment_type") == F.col("_pt"), "left")
+        pay, F.col("payment_type") == F.col("_pt"), "left")
     return joined.select(
         surrogate_key(*TRIP_KEY).alias("trip_id"),
         "vendor_id", "service_type", "rate_code_id", "pickup_location_id", "dropoff_location_id",
@@ -149,10 +148,9 @@ def build_dim_zones(zone_lookup: DataFrame) -> DataFrame:
 def build_fct_trips(int_trips: DataFrame, dim_zones: DataFrame) -> DataFrame:
     """Trip fact: zone names at both ends and duration in minutes; no trip is lost.
 
-    The zone dimension is joined twice (pickup and dropoff role), broadcast. The
-    result is checked against the 27-column contract.
+    The zone dimension is joined twice (pickup and dropoff role). The result is checked against the 27-column contract.
     """
-    z = bounded_broadcast(dim_zones)
+    z = dim_zones
     pu = z.select(F.col("location_id").alias("_pu_id"), F.col("borough").alias("pickup_borough"),
                   F.col("zone").alias("pickup_zone"))
     do = z.select(F.col("location_id").alias("_do_id"), F.col("borough").alias("dropoff_borough"),
@@ -195,8 +193,8 @@ def monthly_zone_revenue(fct: DataFrame) -> DataFrame:
 
 def staged(spark: SparkSession, base: str, window: tuple[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Staged green and yellow trips of a data folder, optionally limited to a pickup window."""
-    return (stage_green(tables.raw_trips_spread(spark, base, "green"), window),
-            stage_yellow(tables.raw_trips_spread(spark, base, "yellow"), window))
+    return (stage_green(tables.raw_trips(spark, base, "green"), window),
+            stage_yellow(tables.raw_trips(spark, base, "yellow"), window))
 
 
 def int_trips(spark: SparkSession, base: str, window: tuple[str, str] | None = None) -> DataFrame:
@@ -216,12 +214,12 @@ def fct_trips(spark: SparkSession, base: str, window: tuple[str, str] | None = N
 
 def stg_green_trips(spark: SparkSession, base: str) -> DataFrame:
     """Staged green trips."""
-    return stage_green(tables.raw_trips_spread(spark, base, "green"))
+    return stage_green(tables.raw_trips(spark, base, "green"))
 
 
 def stg_yellow_trips(spark: SparkSession, base: str) -> DataFrame:
     """Staged yellow trips."""
-    return stage_yellow(tables.raw_trips_spread(spark, base, "yellow"))
+    return stage_yellow(tables.raw_trips(spark, base, "yellow"))
 
 
 def stg_fhv_trips(spark: SparkSession, base: str) -> DataFrame:
@@ -245,8 +243,12 @@ def dim_zones(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dim_vendors(spark: SparkSession, base: str) -> DataFrame:
-    """The vendor dimension."""
-    return build_dim_vendors(fct_trips(spark, base))
+    """The vendor dimension.
+
+    The vendor is part of the key that identifies a trip, so the staged trips hold the
+    same vendors as the fact, and only that column is read.
+    """
+    return build_dim_vendors(union_trips(*staged(spark, base)))
 
 
 def fct_trips_build(spark: SparkSession, base: str) -> DataFrame:
@@ -259,9 +261,9 @@ def fct_trips_build(spark: SparkSession, base: str) -> DataFrame:
     return trips_by_month(spark, fresh_dir(spark, "fct_trips")).replace_all(fct)
 
 
-def fct_monthly_zone_revenue(spark: SparkSession, base: str) -> DataFrame:
-    """The monthly zone revenue mart."""
-    return monthly_zone_revenue(fct_trips(spark, base))
+def fct_monthly_zone_revenue(spark: SparkSession, base: str, window: tuple[str, str] | None = None) -> DataFrame:
+    """The monthly zone revenue mart, or its months inside ``window`` (whole months)."""
+    return monthly_zone_revenue(fct_trips(spark, base, window))
 
 
 def warehouse_dev_build(spark: SparkSession, base: str, window: tuple[str, str] = DEV_WINDOW) -> DataFrame:

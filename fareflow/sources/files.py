@@ -55,6 +55,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder: a table written as many files, not a single one."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def list_month_files(spark: SparkSession, root: str, service: str, extension: str = "csv.gz") -> dict[str, str]:
     """``{month: path}`` of the service's monthly files directly under ``root``."""
     pattern = re.compile(rf"{re.escape(service)}_tripdata_(\d{{4}}-\d{{2}})\.{re.escape(extension)}")

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fareflow.session import configure, table_path
 
@@ -49,25 +48,3 @@ def register_views(spark: SparkSession, base: str, names: Sequence[str]) -> None
     """Register each table of ``base`` as a temporary view under its own name."""
     for name in names:
         read_table(spark, base, name).createOrReplaceTempView(name)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows of a scan over all cores when it yields fewer tasks than cores.
-
-    A table stored as one large row group is read by one task, which would then
-    do all the per-row work alone. Rows are placed by a hash of all their
-    columns: deterministic (a retried task gets the same rows) without the
-    local sort a round-robin split needs. Large tables split into many file
-    splits and are returned unchanged, so this never adds a shuffle at scale.
-    """
-    try:
-        parts = df.rdd.getNumPartitions()
-        cores = df.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        return df
-    return df.repartition(cores, F.xxhash64(*df.columns)) if parts < cores else df
-
-
-def raw_trips_spread(spark: SparkSession, base: str, service: str) -> DataFrame:
-    """Raw trips of one service, spread over all cores for per-row heavy jobs."""
-    return spread(raw_trips(spark, base, service))

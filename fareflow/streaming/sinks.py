@@ -15,8 +15,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fareflow.operators.layout import write_partitioned
+from fareflow.operators.merge import one_of
+from fareflow.session import fresh_dir
 
 DELETED = "_deleted"
 _DAY = "_window_day"
@@ -30,6 +33,7 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.time_col = time_col
+        self.columns: StructType | None = None
 
     def _exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -41,6 +45,7 @@ class KeyedTable:
         """Apply one micro-batch: replace or insert its keys, drop ``_deleted`` keys."""
         if DELETED not in batch.columns:
             batch = batch.withColumn(DELETED, F.lit(False))
+        self.columns = batch.drop(DELETED).schema
         batch = batch.withColumn(_DAY, F.to_date(self.time_col)).persist()
         try:
             days = [r[0] for r in batch.select(_DAY).distinct().collect()]
@@ -48,15 +53,20 @@ class KeyedTable:
                 return
             incoming = batch
             if self._exists():
-                current = self.spark.read.parquet(self.path).filter(F.col(_DAY).isin(days))
+                current = self.spark.read.parquet(self.path).filter(one_of(_DAY, days))
                 kept = current.join(batch.select(*self.keys), self.keys, "left_anti")
                 result = kept.unionByName(incoming.select(*kept.columns))
             else:
                 result = incoming
+            staging = fresh_dir(self.spark, "merged_windows")  # complete before any day is replaced
+            result.write.parquet(staging)
+            result = self.spark.read.schema(result.schema).parquet(staging)
             write_partitioned(result, self.path, [_DAY], self.keys, mode="overwrite", dynamic=True)
         finally:
             batch.unpersist()
 
     def read(self) -> DataFrame:
-        """The table's live rows, without the partition and tombstone columns."""
+        """The table's live rows, without the partition and tombstone columns; none before the first result."""
+        if not self._exists() and self.columns is not None:
+            return self.spark.createDataFrame([], self.columns)
         return self.spark.read.parquet(self.path).filter(~F.col(DELETED)).drop(_DAY, DELETED)

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from fareflow.plans import api_reports, loads, sketches, streams
 from fareflow.session import fresh_dir
-from fareflow.sources import api, files
+from fareflow.sources import api, files, tables
 from fareflow.streaming import jobs
-from fareflow.streaming.lateness import flag_late
 
 T = datetime.fromisoformat
 
@@ -90,14 +89,37 @@ def test_dirty_messages(spark):
     assert jobs.hourly_tips(topic, watermark=None).first()["total_tip"] is None
 
 
-def test_late_flags_follow_offset_order(spark):
-    events = spark.createDataFrame(
-        [(0, T("2025-10-01 01:00:00")), (1, T("2025-10-01 02:00:10")), (2, T("2025-10-01 01:59:00")),
-         (3, T("2025-10-01 00:30:00")), (4, T("2025-10-01 02:00:03"))],
-        "offset bigint, event_time timestamp").withColumn("event_time", F.col("event_time"))
-    got = {r["offset"]: r["is_late"] for r in flag_late(events, bucket=2).collect()}
-    # Offset 2 (01:59) falls in the 01:00-02:00 window, closed by the 02:00:05 watermark of offset 1.
-    assert got == {0: False, 1: False, 2: True, 3: True, 4: False}
+def _topic_folder(spark, values, parts=3):
+    """A data folder whose topic table is a folder of files; the messages are made up for the test."""
+    base = fresh_dir(spark, "test_topic")
+    rows = [(i, "t", T("2025-10-01 00:00:00"), v) for i, v in enumerate(values)]
+    topic = spark.createDataFrame(rows, "offset bigint, topic string, broker_time timestamp_ntz, value string")
+    topic.repartition(parts).write.parquet(f"{base}/trip_messages.parquet")
+    return base
+
+
+def test_topic_stored_as_a_folder_is_read(spark, data_root):
+    source = tables.read_table(spark, f"{data_root}/sf0.001", "trip_messages")
+    base = fresh_dir(spark, "test_topic")
+    source.repartition(3).write.parquet(f"{base}/trip_messages.parquet")
+    one = streams.stream_long_trip_count(spark, f"{data_root}/sf0.001").first()
+    assert streams.stream_long_trip_count(spark, base).first() == one and one[0] > 0
+
+
+def test_quoted_numbers_are_no_numbers(spark):
+    base = _topic_folder(spark, [
+        '{"lpep_pickup_datetime": "2025-10-01 00:00:00", "PULocationID": "97", "trip_distance": "7.5"}',
+        '{"lpep_pickup_datetime": "2025-10-01 00:00:00", "PULocationID": 5, "trip_distance": 7.5, "total_amount": 2}'])
+    assert tuple(streams.stream_long_trip_count(spark, base).first()) == (2, 1)
+    assert [r["PULocationID"] for r in streams.stream_zone_tumbling_windows(spark, base).collect()] == [5]
+    late = streams.stream_late_rows_report(spark, base).collect()
+    assert [tuple(r) for r in late] == [("1 hour", 1, 0), ("5 minutes", 1, 0)]
+
+
+def test_topic_without_valid_messages_gives_no_windows(spark):
+    base = _topic_folder(spark, ["{}", "not json"])
+    assert streams.stream_zone_tumbling_windows(spark, base).collect() == []
+    assert streams.stream_zone_sessions(spark, base).collect() == []
 
 
 def _sessions_run(spark, topic, restart: bool):

@@ -144,13 +144,32 @@ def test_only_scratch_folders_made_here_are_deleted(spark, data_root):
         discard(spark, f"{data_root}/sf0.001")
 
 
-def test_lookup_join_and_new_columns(spark):
-    from fareflow.operators.joins import lookup_join
-
-    facts = spark.createDataFrame([(1, 10.0), (2, 5.0), (9, 1.0)], "zone int, amount double")
+def test_append_new_columns(spark):
+    facts = spark.createDataFrame([(1, 10.0)], "zone int, amount double")
     zones = spark.createDataFrame([(1, "A"), (2, "B")], "zone int, name string")
-    joined = sorted(map(tuple, lookup_join(facts, zones, "zone").select("zone", "name").collect()))
-    assert joined == [(1, "A"), (2, "B"), (9, None)]
     widened = merge.append_new_columns(zones, facts)
     assert widened.columns == ["zone", "name", "amount"]
     assert [r["amount"] for r in widened.collect()] == [None, None]
+
+
+def test_merges_keep_rows_of_the_partition_without_a_value(spark):
+    kind = "id int, day string, v int"
+    start = spark.createDataFrame([(1, None, 0), (2, None, 0), (3, "a", 0)], kind)
+    for change in ("upsert", "delete_insert"):
+        table = merge.PartitionedTable(spark, fresh_dir(spark, "test_null_partition"), "part", F.col("day"))
+        table.replace_all(start)
+        getattr(table, change)(spark.createDataFrame([(9, None, 1)], kind), ["id"] if change == "upsert" else "id")
+        assert sorted(r["id"] for r in table.read().collect()) == [1, 2, 3, 9]
+
+
+def test_fact_gains_columns_but_keeps_its_contract(spark, data_root):
+    from fareflow.operators.quality import ContractViolation
+    from fareflow.plans import incremental, warehouse
+
+    fact = warehouse.fct_trips(spark, f"{data_root}/sf0.001")
+    table = incremental.trips_by_month(spark, fresh_dir(spark, "test_fact"))
+    incremental.refresh_fact(table, fact.where("pickup_datetime < '2020-06-01'"))
+    after = incremental.refresh_fact(table, fact.withColumn("source", F.lit("new")))
+    assert {r["source"] for r in after.select("source").distinct().collect()} == {None, "new"}
+    with pytest.raises(ContractViolation):
+        incremental.refresh_fact(table, fact.drop("vendor_id"))

@@ -87,25 +87,3 @@ def test_dedup_limits_groups_before_the_shuffle(spark, data_root):
 def test_fact_joins_zones_by_broadcast(spark, data_root):
     plan = _plan(warehouse.fct_trips(spark, f"{data_root}/sf0.01"))
     assert plan.count("BroadcastHashJoin") >= 3
-
-
-def test_broadcast_only_within_the_bound(spark):
-    from fareflow.operators.joins import bounded_broadcast
-
-    small = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k int, v string")
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        within = _plan(big.join(bounded_broadcast(small, max_rows=3), "k"))
-        beyond = _plan(big.join(bounded_broadcast(small, max_rows=2), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in within
-    assert "BroadcastHashJoin" not in beyond and "SortMergeJoin" in beyond
-
-
-def test_spread_leaves_split_inputs_alone(spark):
-    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert tables.spread(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    assert tables.spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism

@@ -124,10 +124,10 @@ def _can_reach(common: Column, n_a: Column, n_b: Column, percent: int) -> Column
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add ``common``, the exact number of shared shingles, to distinct pairs (a, b, n_a, n_b)."""
+    """Distinct pairs (a, b, n_a, n_b) with ``common``, the exact number of shingles that both have."""
     left = sets.select(F.col("set").alias("a"), F.col("shingles").alias("shingles_a"))
     right = sets.select(F.col("set").alias("b"), F.col("shingles").alias("shingles_b"))
-    return (pairs.join(left, "a").join(right, "b")
+    return (pairs.distinct().join(left, "a").join(right, "b")
             .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long").alias("common")))
 
 
@@ -152,25 +152,26 @@ def _links(texts: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     pivots = members.groupBy("bucket").agg(F.max(F.struct(F.col("most") / F.col("n"), "n", "set")).alias("pivot")).select(
         "bucket", F.col("pivot.set").alias("a"), F.col("pivot.n").alias("n_a"))
     spokes = members.join(pivots, "bucket").where("set <> a").select("a", F.col("set").alias("b"), "n_a", F.col("n").alias("n_b"))
-    spokes = stored(_verified(spokes.distinct(), sets), "pivot-pairs")
+    spokes = stored(_verified(spokes, sets), "pivot-pairs")
     linked = _can_reach(F.col("common"), F.col("n_a"), F.col("n_b"), percent)
     labels = connect(spokes.where(linked).select("a", "b"))
 
-    # what is still apart within a bucket: compare where the counts and the overlap with the pivot allow a link
+    # what is still apart within a bucket: compare where the counts and the overlap with the pivot allow a link;
+    # buckets with the same pivot are compared as one, or their common pairs would come up once in each
     placed = (members.join(labels, members["set"] == labels["node"], "left")
               .select("bucket", "set", "n", "most", F.coalesce("root", "set").alias("root")))
     apart = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                          F.count("*").alias("left")).where("low <> high and left > 2").select("bucket")
     overlap = spokes.select("a", F.col("b").alias("set"), "common")
     rows = (placed.join(apart, "bucket").join(pivots.select("bucket", "a"), "bucket").where("set <> a")
-            .join(overlap, ["a", "set"]).select("bucket", "set", "n", "most", "root", "common"))
+            .join(overlap, ["a", "set"]).select("a", "set", "n", "most", "root", "common").distinct())
     rows = stored(rows, "unconnected-members")
     one, other = rows.alias("x"), rows.alias("y")
     bound = F.least("x.common", "y.common") + F.least(F.expr("x.most - x.common"), F.expr("y.most - y.common"))
-    pairs = one.join(other, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.set") < F.col("y.set"))
+    pairs = one.join(other, (F.col("x.a") == F.col("y.a")) & (F.col("x.set") < F.col("y.set"))
                      & (F.col("x.root") != F.col("y.root")) & _can_reach(bound, F.col("x.n"), F.col("y.n"), percent))
     pairs = pairs.select(F.col("x.set").alias("a"), F.col("y.set").alias("b"), F.col("x.n").alias("n_a"),
-                         F.col("y.n").alias("n_b")).distinct()
+                         F.col("y.n").alias("n_b"))
     return connect(_verified(pairs, sets).where(linked).select("a", "b"), labels)
 
 

@@ -1,10 +1,12 @@
 """Byte-level BPE over a corpus: every distinct word is encoded once, ids return to their places.
 
-Texts are grouped in blocks of some megabytes. A first pass splits them into pre-tokens
-and sends each block's distinct words, dealt by hash, to be encoded; every word of the
-corpus has one place where that happens. The ids return to the block, which splits its
-texts again and puts the ids together by position. Blocks travel compressed, and so do
-the lists of words and ids, so far less moves than one row per word would take.
+A word is a blank with what follows up to the next blank that begins a word; the split
+patterns of these vocabularies always begin a new match there. Texts are grouped in blocks
+of some megabytes. A first pass sends each block's distinct words, dealt by hash, to be
+encoded; every word of the corpus has one place where that happens. Words and ids return to
+the block, which puts the ids together by the positions of the words in its texts. Blocks
+travel compressed, and so do the lists of words and ids, so far less moves than one row per
+word would take.
 
 Blocks are named by a hash of their content, so a recomputed task asks for the same words.
 """
@@ -13,13 +15,14 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tiktoken
 import xxhash
 import zstandard
@@ -29,8 +32,9 @@ from pyspark.sql import types as T
 
 from fareflow.llm.text_arrays import text_slices
 
-BLOCK_BYTES = 1 << 25
-CACHED_WORDS = 500_000
+BLOCK_BYTES = 1 << 24
+CACHED_WORDS = 300_000
+SLICE_IDS = 1 << 18
 _SCHEMA = "block binary, bucket int, sizes binary, body binary"
 
 
@@ -41,13 +45,18 @@ def ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+def _id_width(path: str) -> type:
+    """Ids travel as 16-bit numbers where the vocabulary allows."""
+    return np.uint16 if max(ranks(path).values()) < 1 << 16 else np.uint32
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str, pattern: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks(path), special_tokens={})
 
 
 def _packed(parts: list[bytes]) -> tuple[bytes, bytes]:
-    squeeze = zstandard.ZstdCompressor(level=1).compress
+    squeeze = zstandard.ZstdCompressor(level=3).compress
     return squeeze(np.fromiter(map(len, parts), np.uint32, len(parts)).tobytes()), squeeze(b"".join(parts))
 
 
@@ -66,19 +75,25 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, list[bytes]]]:
         yield first, xxhash.xxh3_128_digest(body + offsets.tobytes()), texts
 
 
-def _distinct_words(texts: list[bytes], split: regex.Pattern) -> list[str]:
-    """The distinct words of a block in the order of their first places."""
-    words: dict[str, None] = {}
-    for text in texts:
-        words.update(dict.fromkeys(split.findall(text.decode())))
-    return list(words)
+_ODD_BLANK = re.compile(r" (?:\s|\Z)")
+_WORD_BLANK = re.compile(r" (?=\S)")
 
 
-def _by_bucket(words: list[bytes], buckets: int) -> list[list[int]]:
-    shares: list[list[int]] = [[] for _ in range(buckets)]
-    for i, word in enumerate(words):
-        shares[xxhash.xxh3_64_intdigest(word) % buckets].append(i)
-    return shares
+def _words(text: bytes) -> list[str]:
+    """A text cut at the blanks that begin a word; the blanks themselves are left out."""
+    text = text.decode()
+    return _WORD_BLANK.split(text) if _ODD_BLANK.search(text) else text.split(" ")
+
+
+def _distinct_words(texts: list[bytes]) -> list[bytes]:
+    """The distinct words of a block: the first ones of its texts as they are, all others with their blank."""
+    openings: set[str] = set()
+    others: set[str] = set()
+    for text in texts:
+        words = _words(text)
+        openings.add(words[0])
+        others.update(words[1:])
+    return [word.encode() for word in openings] + [b" " + word.encode() for word in others]
 
 
 def encode_documents(docs: DataFrame, ranks_path: str, pattern: str, id_column: str = "doc_id",
@@ -86,7 +101,8 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str, id_column:
     """(id, ids): the token ids of every whole text, each match of ``pattern`` encoded by itself.
 
     Null and empty texts have no ids. Rows that repeat an id are encoded one by one.
-    No special tokens are recognized. ``docs`` must read the same rows in the same order
+    No special tokens are recognized. A blank before a sign other than white space must begin
+    a match of ``pattern``, as in all vocabularies of this kind. ``docs`` must read the same rows in the same order
     again, as a table scan does; otherwise the job stops with an error instead of
     returning wrong ids. Other columns are not read.
     """
@@ -95,30 +111,31 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str, id_column:
     texts = docs.select(id_column, text_column)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = regex.compile(pattern)
         for batch in batches:
             for _, name, block in _blocks(batch):
-                words = [word.encode() for word in _distinct_words(block, split)]
-                shares = _by_bucket(words, buckets)
-                packed = [_packed([words[i] for i in share]) for share in shares]
+                shares: list[list[bytes]] = [[] for _ in range(buckets)]
+                for word in _distinct_words(block):
+                    shares[zlib.crc32(word) % buckets].append(word)
+                packed = [_packed(sorted(share)) for share in shares]  # neighbours in order compress better
                 yield pa.record_batch([pa.array([name] * buckets, pa.binary()), pa.array(range(buckets), pa.int32()),
                                        *(pa.array(x, pa.binary()) for x in zip(*packed))],
                                       names=["block", "bucket", "sizes", "body"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(ranks_path, pattern).encode_ordinary
+        width = _id_width(ranks_path)
         known: dict[bytes, bytes] = {}
         for batch in batches:
             for block, bucket, sizes, body in zip(*(column.to_pylist() for column in batch.columns)):
-                found = []
-                for word in _unpacked(sizes, body):
+                words, found = _unpacked(sizes, body), []
+                for word in words:
                     ids = known.get(word)
                     if ids is None:
                         if len(known) > CACHED_WORDS:
                             known.clear()
-                        ids = known[word] = np.array(encode(word.decode()), np.uint32).tobytes()
+                        ids = known[word] = np.array(encode(word.decode()), width).tobytes()
                     found.append(ids)
-                sizes, body = _packed(found)
+                sizes, body = _packed(words + found)
                 yield pa.record_batch([pa.array([block], pa.binary()), pa.array([bucket], pa.int32()),
                                        pa.array([sizes], pa.binary()), pa.array([body], pa.binary())],
                                       names=["block", "bucket", "sizes", "body"])
@@ -134,30 +151,32 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str, id_column:
                                       names=["block", "bucket", "sizes", "body", "names"])
 
     def assemble(table: pa.Table) -> pa.Table:
-        split = regex.compile(pattern)
-        answers, carried = {}, []
+        width = _id_width(ranks_path)
+        carried, openings, others, answers = [], {}, {}, set()
         for row in table.to_pylist():
             if row["bucket"] < 0:
                 carried.append(row)
-            else:
-                answers[row["bucket"]] = row
-        owners, ids, ends = [], [], [0]
+                continue
+            answers.add(row["bucket"])
+            both = _unpacked(row["sizes"], row["body"])
+            for word, ids in zip(both[:len(both) // 2], both[len(both) // 2:]):
+                word = word.decode()
+                if word[:1] == " ":
+                    others[word[1:]] = ids
+                else:
+                    openings[word] = ids
         if not carried or len(answers) != buckets:
             raise ValueError("a block of texts changed between two reads of the same table")
-        block = _unpacked(carried[0]["sizes"], carried[0]["body"])
-        words = _distinct_words(block, split)
-        of_word: dict[str, bytes] = {}
-        for bucket, share in enumerate(_by_bucket([word.encode() for word in words], buckets)):
-            found = _unpacked(answers[bucket]["sizes"], answers[bucket]["body"])
-            of_word.update(zip((words[i] for i in share), found, strict=True))
-        encoded = [b"".join(map(of_word.__getitem__, split.findall(text.decode()))) for text in block]
-        for row in carried:
-            owners += row["names"]
-            ids += encoded
-        ends = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
-        values = pa.array(np.frombuffer(b"".join(ids), np.int32))
+        encoded = []
+        for text in _unpacked(carried[0]["sizes"], carried[0]["body"]):
+            words = _words(text)
+            opening = others[words[0][1:]] if words[0][:1] == " " else openings[words[0]]
+            encoded.append(opening + b"".join(map(others.__getitem__, words[1:])))
+        owners = [name for row in carried for name in row["names"]]
+        encoded *= len(carried)
+        ends = np.concatenate([[0], np.cumsum([len(ids) // width().itemsize for ids in encoded])]).astype(np.int32)
         return pa.table({id_column: pa.array(owners, table.schema.field("names").type.value_type),
-                         "ids": pa.ListArray.from_arrays(ends, values)})
+                         "ids": pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(encoded), width).astype(np.int32)))})
 
     asked = texts.mapInArrow(ask, _SCHEMA)
     answered = asked.repartition(buckets, "bucket").mapInArrow(answer, _SCHEMA)
@@ -175,15 +194,25 @@ def decode_documents(encoded: DataFrame, ranks_path: str, id_column: str = "doc_
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = [b""] * (max(ranks(ranks_path).values()) + 1)
+        table = [b""] * (max(ranks(ranks_path).values()) + 1)
         for token, rank in ranks(ranks_path).items():
-            tokens[rank] = token
+            table[rank] = token
+        sizes = np.fromiter(map(len, table), np.int64, len(table))
+        begins, spelled = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(table), np.uint8)
         for batch in batches:
             lists = batch.column(place)
-            ids = lists.flatten().to_pylist()
-            sizes = np.asarray(pc.fill_null(pc.list_value_length(lists), 0))
-            ends = np.cumsum(sizes).tolist()
-            texts = [b"".join(map(tokens.__getitem__, ids[a:b])) for a, b in zip([0, *ends], ends)]
+            ids = np.asarray(lists.flatten())
+            ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0))])
+            texts: list[bytes] = []
+            while len(texts) < len(lists):
+                row = len(texts)
+                last = min(len(lists), max(row + 1, int(np.searchsorted(ends, ends[row] + SLICE_IDS, side="right")) - 1))
+                part = ids[ends[row]:ends[last]]
+                size = sizes[part]
+                after = np.concatenate([[0], np.cumsum(size)])
+                body = spelled[np.arange(after[-1]) + np.repeat(begins[part] - after[:-1], size)].tobytes()
+                cuts = after[ends[row:last + 1] - ends[row]].tolist()
+                texts += [body[x:y] for x, y in zip(cuts, cuts[1:])]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], names=names)
 
     place = encoded.columns.index(ids_column)

@@ -116,6 +116,21 @@ def test_quoted_numbers_are_no_numbers(spark):
     assert [tuple(r) for r in late] == [("1 hour", 1, 0), ("5 minutes", 1, 0)]
 
 
+def test_rejected_messages_have_their_first_reason(spark):
+    good = '{"lpep_pickup_datetime": "2025-10-01 00:00:00", "PULocationID": 5, "trip_distance": NaN, "more": [1]}'
+    values = [good, '{"lpep_pickup_dat', "[1]", '{"PULocationID": 5}', '{"lpep_pickup_datetime": "2025-02-30 00:00:00"}',
+              '{"lpep_pickup_datetime": "2025-10-01 00:00:00", "PULocationID": 97.0}',
+              '{"lpep_pickup_datetime": "2025-10-01 00:00:00", "PULocationID": "97"}', good]
+    base = _topic_folder(spark, values)
+    work = fresh_dir(spark, "test_rejected")
+    want = {1: "invalid_json", 2: "invalid_json", 3: "invalid_pickup_time", 4: "invalid_pickup_time",
+            5: "invalid_pickup_zone", 6: "invalid_pickup_zone"}
+    for _ in range(2):  # the second run restarts from the checkpoint
+        rows = streams.set_aside_rejected(spark, streams.topic(spark, base), work).collect()
+        assert len(rows) == 6 and {r["offset"]: r["reason"] for r in rows} == want
+        assert all(r["value"] == values[r["offset"]] for r in rows)
+
+
 def test_topic_without_valid_messages_gives_no_windows(spark):
     base = _topic_folder(spark, ["{}", "not json"])
     assert streams.stream_zone_tumbling_windows(spark, base).collect() == []

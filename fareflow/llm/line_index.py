@@ -191,7 +191,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
             for text, dropped in zip(batch.column(place), batch.column(len(kept))):
                 text, gone = text.as_py(), 0
                 totals.append((text or "").count("\n") + 1)
-                if dropped.is_valid:
+                if dropped.is_valid and text is not None:  # another row with this id may have lost the lines
                     dropped = set(dropped.as_py())
                     lines = text.split("\n")
                     left = []

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,6 +89,11 @@ def band_keys(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _set_names(shingles: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """128 bits for each text's shingle set; equal sets have equal names."""
+    return [xxhash.xxh3_128_digest(shingles[a:b].tobytes()) for a, b in zip(first[:-1], first[1:])]
+
+
 def _sketches(docs: DataFrame) -> DataFrame:
     """(doc, key, n, set, bands) for every row of (doc, key, text); set names the shingle set by 128 bits."""
 
@@ -96,25 +102,26 @@ def _sketches(docs: DataFrame) -> DataFrame:
             for row, data, offsets in text_slices(batch.column(2), 1 << 19):
                 shingles, first = shingle_sets(data, offsets)
                 sizes = np.diff(first)
-                names = [xxhash.xxh3_128_digest(shingles[a:b].tobytes()) for a, b in zip(first[:-1], first[1:])]
                 keys = band_keys(shingles, first).view(np.int64)
                 bands = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), pa.array(keys.ravel()))
                 yield pa.record_batch([batch.column(0).slice(row, len(sizes)), batch.column(1).slice(row, len(sizes)),
-                                       pa.array(sizes.astype(np.int64)), pa.array(names, pa.binary()), bands],
+                                       pa.array(sizes.astype(np.int64)), pa.array(_set_names(shingles, first), pa.binary()), bands],
                                       names=["doc", "key", "n", "set", "bands"])
 
     return docs.mapInArrow(sketch, "doc long, key long, n long, set binary, bands array<long>")
 
 
 def _full_sets(texts: DataFrame) -> DataFrame:
-    """(set, shingles) for every row of (set, text)."""
+    """(set, shingles) for every row of (set, text) whose text has the set of that name."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(1)):
                 shingles, first = shingle_sets(data, offsets)
-                yield pa.record_batch([batch.column(0).slice(row, len(first) - 1), pa.ListArray.from_arrays(
-                    first.astype(np.int32), pa.array(shingles.view(np.int64)))], names=["set", "shingles"])
+                names = batch.column(0).slice(row, len(first) - 1)
+                right = pc.equal(names, pa.array(_set_names(shingles, first), pa.binary()))
+                yield pa.record_batch([names, pa.ListArray.from_arrays(first.astype(np.int32), pa.array(shingles.view(np.int64)))],
+                                      names=["set", "shingles"]).filter(right)
 
     return texts.mapInArrow(sets, "set binary, shingles array<long>")
 
@@ -185,7 +192,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id
     own texts. Rows without an id take part in linking; one of a group without any id has
     a null component_id, and all rows without an id that belong to a group with ids go.
     """
-    key = F.coalesce(F.col(id_column).cast("long"), F.xxhash64(text_column)).alias("key")
+    key = F.xxhash64(id_column, text_column).alias("key")  # an id alone may stand for several texts
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), key, F.col(text_column).alias("text"))
     sketches = stored(_sketches(texts), "signatures")
     labels = _links(texts.select("key", "text"), sketches.select("key", "n", "set", "bands"), percent)

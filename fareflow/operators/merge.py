@@ -9,9 +9,11 @@ on the key columns (only the key columns of the target are shuffled).
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -244,6 +246,25 @@ class PartitionedTable:
         self._store_schema(tagged.schema, keep_old=False)
         return self.read()
 
+    @contextmanager
+    def only_writer(self) -> Iterator[None]:
+        """Hold the table's lock file; a second writer that asks for it meanwhile fails at once.
+
+        The lock of a job that was killed stays, so that someone looks at the table before deleting it.
+        """
+        name = f"{self.path}.lock"
+        fs, lock = self._fs(name)
+        try:
+            fs.create(lock, False).close()
+        except Py4JJavaError as err:
+            if fs.exists(lock):
+                raise RuntimeError(f"another job is writing {self.path}: {name} exists") from err
+            raise
+        try:
+            yield
+        finally:
+            fs.delete(lock, False)
+
     def _touched(self, df: DataFrame) -> list:
         # One value per partition the batch touches: bounded by the partition count, not the rows.
         return [r[0] for r in self._tagged(df).select(self.partition_col).distinct().collect()]

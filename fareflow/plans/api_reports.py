@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fareflow.operators.layout import append_rows
 from fareflow.session import fresh_dir
-from fareflow.sources import api, tables
+from fareflow.sources import api, paged_api, tables
 
 
 def load_api(spark: SparkSession, base: str) -> DataFrame:
@@ -69,6 +69,32 @@ def api_total_tips(spark: SparkSession, base: str) -> DataFrame:
     return total_tips(load_api(spark, base))
 
 
+def compare_with_fetched(spark: SparkSession, base: str, url_template: str) -> DataFrame:
+    """Request the API's pages one by one and compare their records with the load from the raw pages.
+
+    ``url_template`` holds ``{resource}`` and ``{page}``. One row per resource of the raw pages:
+    what was fetched, and how many rows only one of the two loads has, repeats counted.
+    """
+    raw = tables.read_table(spark, base, "api_pages").select("resource").distinct()
+    resources = [r["resource"] for r in raw.collect()]  # the collections that the API offers: a handful
+    paged_api.register(spark)
+    pages = (spark.read.format("paged_api").option("url_template", url_template)
+             .option("resources", ",".join(resources)).option("max_pages", api.MAX_PAGES).load())
+    target = fresh_dir(spark, "fetched_api_trips")
+    append_rows(api.records(pages), target)
+    fetched = spark.read.parquet(target).select(*api.LOADED_COLUMNS)
+    sums = fetched.groupBy("resource").agg(F.count_distinct("page_number").cast("int").alias("pages_read"),
+                                           F.count("*").alias("records"), F.sum("total_amt").alias("total_amt"))
+    loaded = load_api(spark, base).select(*api.LOADED_COLUMNS)
+    surplus = (fetched.withColumn("one", F.lit(1)).unionByName(loaded.withColumn("one", F.lit(-1)))
+               .groupBy(*api.LOADED_COLUMNS).agg(F.sum("one").alias("n")).groupBy("resource")
+               .agg(F.sum(F.greatest("n", F.lit(0))).alias("only_fetched"),
+                    F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("only_in_table")))
+    zero = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return raw.join(sums, "resource", "left").join(surplus, "resource", "left").select(
+        "resource", zero("pages_read"), zero("records"), "total_amt", zero("only_fetched"), zero("only_in_table"))
+
+
 def append_write(spark: SparkSession, base: str) -> DataFrame:
     """Run the API load twice into one empty table; every record appears twice."""
     target = fresh_dir(spark, "api_trips_appended")

@@ -80,8 +80,9 @@ def truncate_insert_rows(table: VersionedTable, rows: DataFrame) -> DataFrame:
 
 def replace_interval_rows(table: PartitionedTable, fresh: DataFrame, ts: str, lo: str, hi: str) -> DataFrame:
     """Swap the rows of ``[lo, hi)`` on ``ts`` for freshly computed ones; only the
-    partitions overlapping the interval are rewritten."""
-    return table.replace_interval(fresh, ts, lo, hi)
+    partitions overlapping the interval are rewritten, by one writer at a time."""
+    with table.only_writer():
+        return table.replace_interval(fresh, ts, lo, hi)
 
 
 def apply_snapshot(table: VersionedTable, snapshot: DataFrame, key: str, tracked: Sequence[str],

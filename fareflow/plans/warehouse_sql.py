@@ -76,7 +76,8 @@ from (
 where rn = 1"""
 
 
-def _fct(where: str) -> str:
+def trip_fact_sql(where: str) -> str:
+    """The trip fact over raw trips that also meet ``where``, in which {ts} stands for the pickup column."""
     return f"""
 select trip_id, vendor_id, service_type, rate_code_id, pickup_location_id, pu.borough as pickup_borough,
   pu.zone as pickup_zone, dropoff_location_id, dz.borough as dropoff_borough, dz.zone as dropoff_zone,
@@ -97,7 +98,7 @@ select coalesce(pickup_zone, 'Unknown Zone') as pickup_zone,
   cast(date_trunc('month', pickup_datetime) as date) as revenue_month, service_type, {sums},
   count(*) as total_monthly_trips, avg(passenger_count)::double as avg_monthly_passenger_count,
   sum(trip_distance)::double / count(trip_distance) as avg_monthly_trip_distance
-from ({_fct(where)})
+from ({trip_fact_sql(where)})
 group by 1, 2, 3"""
 
 
@@ -109,7 +110,7 @@ select dispatching_base_num, pickup_datetime, dropoff_datetime, pulocationid as
 from fhv_trips where dispatching_base_num is not null"""
 INT_TRIPS_UNIONED_SQL = _unioned("")
 INT_TRIPS_DEDUP_SQL = _dedup("")
-FCT_TRIPS_SQL = _fct("")
+FCT_TRIPS_SQL = trip_fact_sql("")
 DIM_ZONES_SQL = "select locationid as location_id, borough, zone, service_zone from taxi_zones"
 DIM_VENDORS_SQL = f"""
 select distinct vendor_id, case vendor_id when 1 then 'Creative Mobile Technologies' when 2 then 'VeriFone Inc.'

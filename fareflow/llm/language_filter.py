@@ -25,6 +25,7 @@ from fareflow.llm.text_arrays import LOWER, mix, text_slices
 GRAM = 5
 PROBES = 3
 UNDETERMINED = "und"
+SLICE = 1 << 18  # a dozen 8-byte arrays are held for every byte of a slice
 
 
 def gram_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +95,7 @@ class LanguageFilter:
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language and score of every text; ``und`` and 0 where there is no letter."""
         names, scores = [], []
-        for _, data, offsets in text_slices(texts):
+        for _, data, offsets in text_slices(texts, SLICE):
             if not self.languages:
                 break
             shares = self.shares(data, offsets)

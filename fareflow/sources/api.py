@@ -52,21 +52,29 @@ _EMPTY_PAGE = r"^\s*\[\s*\]\s*$"
 
 
 def pages_to_read(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """Pages a reader consumes: 1.. up to the first empty page or the cap.
+    """(page_id, resource, page_number) of the pages a reader consumes: 1.. up to the first empty page or the cap.
 
-    A page fetched more than once keeps its first fetch. The stop page per
-    resource is a small aggregate (one row per resource) joined back.
+    A page fetched more than once keeps its first fetch. Of the bodies only an "is empty"
+    flag is kept, so choosing pages moves a few numbers per page, however large pages are.
     """
     first_fetch = Window.partitionBy("resource", "page_number").orderBy(F.col("fetched_at").asc(),
                                                                          F.col("page_id").asc())
     once = (pages.filter(F.col("page_number") <= max_pages)
-            .withColumn("_n", F.row_number().over(first_fetch)).filter(F.col("_n") == 1).drop("_n")
-            .withColumn("_empty", F.col("body").rlike(_EMPTY_PAGE)))
-    stops = once.groupBy("resource").agg(
-        F.min(F.when(F.col("_empty"), F.col("page_number"))).alias("_stop"))
-    return (once.join(stops, "resource")
-            .filter(F.col("_stop").isNull() | (F.col("page_number") < F.col("_stop")))
-            .drop("_stop", "_empty"))
+            .select("page_id", "resource", "page_number", "fetched_at", F.col("body").rlike(_EMPTY_PAGE).alias("_empty"))
+            .withColumn("_n", F.row_number().over(first_fetch)).filter(F.col("_n") == 1))
+    so_far = Window.partitionBy("resource").orderBy("page_number")
+    return (once.withColumn("_ended", F.max(F.coalesce("_empty", F.lit(False))).over(so_far))
+            .filter(~F.col("_ended")).select("page_id", "resource", "page_number"))
+
+
+def _page_items(pages: DataFrame, max_pages: int, item: str | StructType) -> DataFrame:
+    """(resource, page_number, r): every item of the pages read, each parsed as ``item``.
+
+    Bodies are parsed where they are scanned; only the fields in use meet the chosen pages.
+    """
+    kind = "array<string>" if item == "string" else ArrayType(item)
+    items = pages.select("page_id", F.explode(F.from_json("body", kind)).alias("r"))
+    return items.join(pages_to_read(pages, max_pages), "page_id").select("resource", "page_number", "r")
 
 
 def records(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
@@ -75,16 +83,13 @@ def records(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     Columns: ``resource``, ``page_number`` and every record field; a field a
     record lacks is NULL.
     """
-    read = pages_to_read(pages, max_pages)
-    exploded = read.select("resource", "page_number",
-                           F.explode(F.from_json("body", ArrayType(API_RECORD))).alias("r"))
     cols = []
     for f in API_RECORD.fields:
         c = F.col(f"r.{f.name}")
         if f.name in _TIME_FIELDS:
             c = F.try_to_timestamp(c)
         cols.append(c.alias(snake_case(f.name)))
-    return exploded.select("resource", "page_number", *cols)
+    return _page_items(pages, max_pages, API_RECORD).select("resource", "page_number", *cols)
 
 
 LOADED_COLUMNS = ["resource", "page_number", "trip_pickup_date_time", "trip_dropoff_date_time", "payment_type",
@@ -99,8 +104,7 @@ def records_inferred(spark: SparkSession, pages: DataFrame, staging: str, max_pa
     them in a distributed pass, timestamps included; names become snake_case.
     Fields that appear in any record become columns.
     """
-    read = pages_to_read(pages, max_pages)
-    lines = read.select(F.explode(F.from_json("body", "array<string>")).alias("r"), "resource", "page_number")
+    lines = _page_items(pages, max_pages, "string")
     # {"resource":..,"page_number":..} without its closing brace, then the raw record.
     head = F.to_json(F.struct("resource", "page_number"))
     wrapped = lines.withColumn("_head", head).select(

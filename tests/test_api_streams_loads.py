@@ -48,6 +48,23 @@ def test_pages_stop_at_first_empty_page_or_cap(spark):
     assert recs.first()["trip_pickup_date_time"] == T("2009-06-01 00:28:00")
 
 
+def test_page_bodies_are_not_shuffled(spark):
+    path = fresh_dir(spark, "test_pages")
+    _pages(spark).write.parquet(path)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tips = api.records(spark.read.parquet(path)).agg(F.sum("tip_amt"))
+        plan = tips._jdf.queryExecution().optimizedPlan().toString()
+        assert tips.first()[0] is not None
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    above_the_join = plan[:plan.index("Join Inner") + 1]
+    assert "body" not in above_the_join
+    join_sides = plan[plan.index("Join Inner"):].splitlines()[1]
+    assert "body" not in join_sides
+
+
 def test_payment_share_by_case(spark):
     recs = api.records(_pages(spark))
     exact = {r["payment_type"]: (r["count"], r["percentage"]) for r in api_reports.payment_share(recs).collect()}

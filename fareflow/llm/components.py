@@ -12,8 +12,8 @@ def connect(links: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b); linked nodes share their root.
 
     Each round merges every node into its smallest neighbour and keeps only the links
-    between merged nodes, which at least halves the nodes of a component, so the number
-    of rounds grows with the logarithm of the largest one. ``labels`` are earlier results
+    between merged nodes. Name nodes by digests: then few rounds are needed, while a chain
+    whose names rise from end to end loses only one node a round. ``labels`` are earlier results
     to extend: their roots are merged as the new links say. Links to oneself are ignored.
     """
     if labels is not None:

@@ -4,8 +4,10 @@ Every tree gives a vector a string of symbols. A symbol names the axis (and its
 a random projection of the vector lies closest to, so near vectors share long prefixes. A
 tree is the sorted array of these strings; the vectors below a prefix are one run of it. A
 query descends to its longest matching prefixes and then ascends in all trees at once, one
-symbol at a time, until the trees together offer ``least_candidates`` vectors. Its
-neighbours are the best of these by their exact inner products.
+symbol at a time, until the trees together offer ``least_candidates`` vectors and a fixed
+share of the table. Its neighbours are the best of these by their exact inner products.
+The share matters because evenly spread vectors have neighbours that are hardly closer
+than the rest: a fixed number of candidates would miss more of them the larger the table.
 
 Sorted arrays are cut into pieces of a few thousand vectors, by their first symbols and,
 where one prefix holds more, by row: each piece is searched by itself, and only the best
@@ -60,8 +62,19 @@ def _prefix(level: int, label: str = "label"):
     return F.shiftright(F.col(label), BITS * (SYMBOLS - level))
 
 
+def _scores(matrix: np.ndarray, asked: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(row of ``asked``, its products with its run of ``matrix``); rows with the same run are multiplied together."""
+    rows = np.lexsort((high, low))
+    rows = rows[high[rows] > low[rows]]
+    new = np.flatnonzero((np.diff(low[rows]) != 0) | (np.diff(high[rows]) != 0)) + 1
+    for same in np.split(rows, new):
+        for start in range(0, len(same), 128):
+            some = same[start:start + 128]
+            yield from zip(some.tolist(), asked[some] @ matrix[low[some[0]]:high[some[0]]].T)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 20, least_candidates: int = 20_000,
-            id_column: str = "vec_id", vector_column: str = "embedding", seed: int = 5) -> DataFrame:
+            id_column: str = "vec_id", vector_column: str = "embedding", seed: int = 5, least_share: float = 0.4) -> DataFrame:
     """The ``k`` nearest vectors of every query: (query_id, rank, vec_id, score), nearest first.
 
     ``queries`` has the same id and vector columns. Score is the inner product in double
@@ -69,7 +82,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 20
     neighbour. Vectors that are null, empty, zero or hold a null or non-finite number take
     no part, nor do those whose length differs from the most common one, or rows without
     an id. Of rows that repeat an id and vector one counts. Up to ``least_candidates``
-    vectors the search is exhaustive; beyond, a larger number finds more at more cost.
+    vectors the search is exhaustive; beyond, the trees offer at least ``least_share`` of all
+    distinct vectors, counted once per tree. A larger number or share finds more at more cost.
     """
     names = [F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector")]
     points = _usable(vectors.select(*names).where("id is not null"), "vector")
@@ -110,13 +124,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 20
                      .select(F.col("ids")[0].alias("query"), "vector", "tree", "label"), "hash-forest-queries")
 
     # ascend in all trees together: the deepest level at which they offer enough candidates
+    enough_offered = max(least_candidates, least_share * forest.where("tree = 0").count())
     levels = F.explode(F.sequence(F.lit(1), F.lit(SYMBOLS))).alias("level")
     at_level = F.expr(f"shiftright(label, {BITS} * ({SYMBOLS} - level))").alias("prefix")
     runs = (forest.groupBy("tree", "label").agg(F.count("*").alias("n")).select("tree", "label", "n", levels)
             .groupBy("tree", "level", at_level).agg(F.sum("n").alias("n")))
     offered = (seekers.select("query", "tree", "label", levels).select("query", "tree", "level", at_level)
                .join(runs, ["tree", "level", "prefix"]).groupBy("query", "level").agg(F.sum("n").alias("n"))
-               .where(F.col("n") >= least_candidates).groupBy("query").agg(F.max("level").alias("stop")))
+               .where(F.col("n") >= enough_offered).groupBy("query").agg(F.max("level").alias("stop")))
     seekers = seekers.join(offered, "query", "left").withColumn("stop", F.coalesce("stop", F.lit(0)))
     seekers = seekers.where("stop > 0 or tree = 0")  # at the root every tree offers the same vectors
 
@@ -145,11 +160,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 20
             high = np.searchsorted(labels, (own + 1) << shift, side="left")
             whole = visitors.column("stop").to_numpy() == 0
             low[whole], high[whole] = 0, len(labels)
-            for row, query in enumerate(visitors.column("query").to_pylist()):
-                run = matrix[low[row]:high[row]]
-                if not len(run):
-                    continue
-                scores = run @ points_asked[row]
+            names = visitors.column("query").to_pylist()
+            for row, scores in _scores(matrix, points_asked, low, high):
+                run, query = matrix[low[row]:high[row]], names[row]
                 enough = min(len(scores), k + 1)
                 worst = np.partition(scores, len(scores) - enough)[len(scores) - enough]
                 near = np.flatnonzero(scores >= worst - 1e-9)

@@ -148,13 +148,17 @@ def _links(texts: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     wanted = members.select("key", "set").distinct()
     sets = stored(_full_sets(texts.join(wanted, "key").select("set", "text")).dropDuplicates(["set"]), "shingle-sets")
 
-    # in large buckets, count the shingles of each text that no other one there has: they can't be common to any pair
+    # count the shingles of each text that no other one in large buckets has: they can't be common to any pair there,
+    # but may be to a pair in a small bucket
     crowded = members.where(F.col("size") > SMALL_BUCKET).select("set").distinct()
     lonely = (sets.join(crowded, "set").select("set", F.explode("shingles").alias("shingle")).groupBy("shingle")
               .agg(F.count("*").alias("holders"), F.min("set").alias("set")).where("holders = 1")
               .groupBy("set").agg(F.count("*").alias("own")))
-    members = (members.join(lonely, "set", "left").withColumn("most", F.col("n") - F.coalesce("own", F.lit(0)))
-               .where(100 * F.col("most") >= percent * F.col("n")).select("bucket", "set", "n", "most"))
+    large = F.col("size") > SMALL_BUCKET
+    members = (members.join(lonely, "set", "left")
+               .withColumn("most", F.col("n") - F.when(large, F.coalesce("own", F.lit(0))).otherwise(0))
+               .where(100 * F.col("most") >= percent * F.col("n"))
+               .select("bucket", "set", "n", "most", F.when(~large, F.col("bucket")).alias("small")))
     members = stored(members, "possible-members")
     pivots = members.groupBy("bucket").agg(F.max(F.struct(F.col("most") / F.col("n"), "n", "set")).alias("pivot")).select(
         "bucket", F.col("pivot.set").alias("a"), F.col("pivot.n").alias("n_a"))
@@ -164,18 +168,19 @@ def _links(texts: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     labels = connect(spokes.where(linked).select("a", "b"))
 
     # what is still apart within a bucket: compare where the counts and the overlap with the pivot allow a link;
-    # buckets with the same pivot are compared as one, or their common pairs would come up once in each
+    # large buckets with the same pivot are compared as one, or their common pairs would come up once in each
     placed = (members.join(labels, members["set"] == labels["node"], "left")
-              .select("bucket", "set", "n", "most", F.coalesce("root", "set").alias("root")))
+              .select("bucket", "small", "set", "n", "most", F.coalesce("root", "set").alias("root")))
     apart = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                          F.count("*").alias("left")).where("low <> high and left > 2").select("bucket")
     overlap = spokes.select("a", F.col("b").alias("set"), "common")
     rows = (placed.join(apart, "bucket").join(pivots.select("bucket", "a"), "bucket").where("set <> a")
-            .join(overlap, ["a", "set"]).select("a", "set", "n", "most", "root", "common").distinct())
+            .join(overlap, ["a", "set"]).select("a", "small", "set", "n", "most", "root", "common").distinct())
     rows = stored(rows, "unconnected-members")
     one, other = rows.alias("x"), rows.alias("y")
     bound = F.least("x.common", "y.common") + F.least(F.expr("x.most - x.common"), F.expr("y.most - y.common"))
-    pairs = one.join(other, (F.col("x.a") == F.col("y.a")) & (F.col("x.set") < F.col("y.set"))
+    pairs = one.join(other, (F.col("x.a") == F.col("y.a")) & F.col("x.small").eqNullSafe(F.col("y.small"))
+                     & (F.col("x.set") < F.col("y.set"))
                      & (F.col("x.root") != F.col("y.root")) & _can_reach(bound, F.col("x.n"), F.col("y.n"), percent))
     pairs = pairs.select(F.col("x.set").alias("a"), F.col("y.set").alias("b"), F.col("x.n").alias("n_a"),
                          F.col("y.n").alias("n_b"))

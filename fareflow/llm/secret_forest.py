@@ -1,7 +1,8 @@
 """Secrets in texts: candidate strings, judged by a random forest to remove false positives.
 
 Candidates are runs of at least 16 letters, digits and ``_ + / -`` with a digit among
-them. The forest looks at a candidate's length, its mix of characters, how often the kind
+them, and the whole body of a private-key block. The forest looks at whether a candidate
+stands where credentials do or has a known key's form, at its length, its mix of characters, how often the kind
 of character changes, how much of it dictionary words cover, whether it is part of a path,
 and the words beside it. It is trained with Spark's own forest and then written out as a
 column expression, so scanning and masking are plain column work on each document's row:
@@ -18,9 +19,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{16,}={0,2}"
+KEY_BODY = r"(?<=-)(?<=PRIVATE KEY(?: BLOCK)?-----)[^-]{16,}+(?:-[^-]++){0,9}+(?=-----END )"
+CANDIDATE = KEY_BODY + r"|(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{16,}={0,2}"
 CREDENTIAL_WORDS = r"(?i)(token|secret|passw|api|key|auth|bearer|credential|private)"
-FEATURES = ["length", "digits", "capitals", "distinct", "transitions", "dictionary", "path", "assigned", "quoted", "credential"]
+KNOWN_KEYS = (r"^((AKIA|ASIA)[0-9A-Z]{16}$|gh[opsur]_[A-Za-z0-9]{30}|github_pat_|glpat-|xox[abeprs]-|[rs]k_(live|test)_"
+              r"|sk-(proj-|ant-)?[A-Za-z0-9]{20}|AIza[0-9A-Za-z_-]{35}$)")
+FEATURES = ["named", "length", "digits", "capitals", "distinct", "transitions", "dictionary", "path", "assigned", "quoted", "credential"]
 MASK = "[SECRET]"
 BESIDE = 40
 
@@ -36,13 +40,30 @@ def _findings(text: Column) -> Column:
                            F.left(x["after"], F.lit(BESIDE)).alias("after"))))
 
 
+def _stands_as_credential(before: Column, value: Column, after: Column) -> Column:
+    """Whether a candidate has the place or the form of a credential.
+
+    That is: a value assigned to a credential's name, in quotes or not; one after
+    ``Bearer`` or an authorization scheme; a known key prefix; a web token's part; the
+    body of a private key. Without quotes a letter must stand beside a digit, which
+    tells keys from names such as ``order_items_2024``, and no call or member may follow.
+    """
+    quoted = before.rlike(CREDENTIAL_WORDS + r"""\w*["']?\s*[=:]\s*["']$""")
+    bare = before.rlike(CREDENTIAL_WORDS + r"""\w*["']?\s*[=:]\s*$""") & ~after.rlike(r"^(\(|\[|\.\w)")
+    header = before.rlike(r"""(?i)(\bbearer|authorization["']?\s*[=:]\s*["']?\w+)\s+$""")
+    mixed = value.rlike("[0-9][A-Za-z]|[A-Za-z][0-9]")
+    token = value.startswith("eyJ") & after.startswith(".")
+    return ((quoted & value.rlike("[A-Za-z]")) | ((bare | header) & mixed) | value.rlike(KNOWN_KEYS) | token
+            | before.rlike(r"PRIVATE KEY( BLOCK)?-----\s*$"))
+
+
 def _features(before: Column, value: Column, after: Column, dictionary: list[str]) -> list[Column]:
     size = F.length(value).cast("double")
     share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / size
     known = "(?i)(" + "|".join(dictionary) + ")" if dictionary else "$^"
     flag = lambda condition: condition.cast("double")
     return [
-        size, share("[0-9]"), share("[A-Z]"), F.size(F.array_distinct(F.split(value, ""))) / size,
+        flag(_stands_as_credential(before, value, after)), size, share("[0-9]"), share("[A-Z]"), F.size(F.array_distinct(F.split(value, ""))) / size,
         share("(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]|(?<=[a-z])[A-Z]"),
         1 - F.length(F.regexp_replace(value, known, "")) / size,
         flag(value.contains("/") | before.rlike(r"[/\\.@]$") | after.rlike(r"^[/\\.@]\w")),
@@ -67,12 +88,11 @@ def candidate_findings(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 def label_by_format(findings: DataFrame) -> DataFrame:
-    """Label findings where nobody has reviewed any: 1 for a mixed string assigned in quotes to a credential's name.
+    """Label findings where nobody has reviewed any: 1 for what has the place or the form of a credential.
 
     Everything else, such as card or order numbers and long compound words, is labelled 0.
     """
-    named = F.col("before").rlike(CREDENTIAL_WORDS + r"""\w*["']?\s*[=:]\s*["']$""")
-    return findings.withColumn("secret", (named & F.col("value").rlike("[A-Za-z]")).cast("int"))
+    return findings.withColumn("secret", _stands_as_credential(F.col("before"), F.col("value"), F.col("after")).cast("int"))
 
 
 class SecretForest:
@@ -100,7 +120,9 @@ class SecretForest:
             seen = [r["secret"] for r in rows.select("secret").distinct().collect()]
             if len(seen) < 2:
                 return cls([seen[0] if seen else 0.0], dictionary)
-            model = RandomForestClassifier(labelCol="secret", numTrees=trees, maxDepth=depth, seed=11).fit(rows)
+            # every split may use every feature, or a form that is rare in the corpus would be outvoted
+            model = RandomForestClassifier(labelCol="secret", numTrees=trees, maxDepth=depth, seed=11,
+                                           featureSubsetStrategy="all").fit(rows)
         finally:
             rows.unpersist()
         return cls([_parse(tree.toDebugString) for tree in model.trees], dictionary)

@@ -72,13 +72,9 @@ def _features(before: Column, value: Column, after: Column, dictionary: list[str
     ]
 
 
-def common_words(docs: DataFrame, text_column: str = "text", most: int = 200, texts: int = 2000) -> list[str]:
-    """The most frequent words of 4 to 12 letters a-z in at most ``texts`` texts, for the dictionary feature."""
-    short = docs.where(F.length(text_column) < 20_000).select(text_column, F.xxhash64(text_column).alias("order"))
-    # hashes are spread evenly: the range that holds about twice the sample spares every partition from sending as many texts
-    highest = min((1 << 63) - 1, -(1 << 63) + (1 << 64) * 2 * texts // max(1, short.count()))
-    sample = short.where(F.col("order") <= highest).orderBy("order").limit(texts)
-    words = sample.select(F.explode(F.regexp_extract_all(F.lower(text_column), F.lit("[a-z]{4,12}"), F.lit(0))).alias("word"))
+def common_words(docs: DataFrame, text_column: str = "text", most: int = 200) -> list[str]:
+    """The most frequent words of 4 to 12 letters a-z in all texts, for the dictionary feature."""
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower(text_column), F.lit("[a-z]{4,12}"), F.lit(0))).alias("word"))
     return [r["word"] for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).collect()]
 
 

@@ -177,6 +177,7 @@ def keep_known_languages(docs: DataFrame, model: LanguageFilter, least: float =
 
     Goes: a text that is null or has no letter, and one that knows less than the
     share ``least`` of its best language's n-grams (unless it is too short to tell).
+    A model without languages can't judge: then every text with a letter stays.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     place = docs.columns.index(text_column)
@@ -184,6 +185,9 @@ def keep_known_languages(docs: DataFrame, model: LanguageFilter, least: float =
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(place)
+            if not shared.value.languages:
+                yield batch.filter(pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False))
+                continue
             names, scores = shared.value.predict(texts)
             short = np.asarray(pc.fill_null(pc.utf8_length(texts), 0)) < 20
             known = np.array([name != UNDETERMINED for name in names], dtype=bool)

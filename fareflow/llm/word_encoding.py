@@ -1,4 +1,4 @@
-"""Byte-level BPE over a corpus: every distinct word is encoded once, ids return to their places.
+"""Byte-level BPE over a corpus: the distinct words of each block of texts are encoded once, ids return to their places.
 
 A word is a blank with what follows up to the next blank that begins a word; the split
 patterns of these vocabularies always begin a new match there. Texts are grouped in blocks

@@ -19,6 +19,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def id_remainder(id_column: str, divisor: int) -> Column:
     """CRC-32 of the id's decimal text modulo ``divisor``: a fold that any reader can recompute."""
     return F.pmod(F.crc32(F.col(id_column).cast("string").cast("binary")), F.lit(divisor))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareflow.llm.common import labelled_texts
 from fareflow.llm.text_arrays import IS_SPACE, LOWER, mix, span_hashes, text_slices, texts_of, word_bounds
 
 BUCKETS = 1 << 15
@@ -79,11 +80,16 @@ def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     return np.log((target + weight * background) / (target.sum() + weight)) - np.log(background)
 
 
-def target_ratios(docs: DataFrame, labels: DataFrame, label: str = "quality",
+def target_ratios(docs: DataFrame, labels: DataFrame, label: str = "quality", most_trusted: int = 20_000,
                   text_column: str = "text") -> np.ndarray:
-    """Log ratios between documents with label 1 and all documents."""
-    trusted = docs.join(labels.where(F.col(label) == 1).select("doc_id"), "doc_id", "left_semi")
-    return log_ratios(bucket_counts(trusted, text_column), bucket_counts(docs, text_column))
+    """Log ratios between trusted texts and all texts.
+
+    The trusted model is fitted on at most ``most_trusted`` documents with label 1, chosen
+    by a hash of their ids: their list is small enough for every task, so no text is moved
+    to find them. The raw corpus is counted in full.
+    """
+    trusted = labelled_texts(docs, labels.where(F.col(label) == 1), label, most_trusted, text_column=text_column)
+    return log_ratios(bucket_counts(trusted), bucket_counts(docs, text_column))
 
 
 def _repeated_window_words(words: np.ndarray, first: np.ndarray) -> np.ndarray:

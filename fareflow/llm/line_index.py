@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.llm.common import stored
+from fareflow.llm.common import stored, unused_name
 from fareflow.llm.text_arrays import mix
 
 SHARD_LINES = 1 << 18
@@ -183,7 +183,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     kept = [name for name in docs.columns if name not in ("n_lines", "n_dropped")]
     place = kept.index(text_column)
     key = F.coalesce(docs[id_column].cast("long"), F.lit(NO_ID))
-    joined = docs.join(drops, key == drops["doc"], "left").select(*[docs[name] for name in kept], drops["dropped"])
+    joined = docs.join(drops, key == drops["doc"], "left").select(*[docs[name] for name in kept], drops["dropped"].alias(unused_name(docs, "dropped")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

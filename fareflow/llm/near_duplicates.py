@@ -41,7 +41,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     words = span_hashes(LOWER[data], starts, stops)
     counts = np.diff(first)
     shingles = words + np.uint64(WORDS)
-    for i in range(1, WORDS):
+    for i in range(1, min(WORDS, len(words))):
         shingles[:len(words) - i] = mix(shingles[:len(words) - i] * np.uint64(3) + words[i:])
     text = texts_of(np.arange(len(words)), first)
     whole = np.zeros(len(words), dtype=bool)

@@ -15,8 +15,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 SLICE_BYTES = 1 << 20
+LONG_SPAN = 256
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 
 IS_SPACE = np.zeros(256, dtype=bool)
@@ -92,11 +94,18 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes; equal spans have equal hashes wherever they stand."""
+    """A 64-bit hash of each span of bytes; equal spans have equal hashes wherever they stand.
+
+    Sums of powers modulo 2**64 clash for some regular strings of a thousand letters and
+    more, so spans of more than LONG_SPAN bytes are hashed one by one.
+    """
     power, inverse = powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=sums[1:])
-    return mix((sums[stops] - sums[starts]) * inverse[starts] + (stops - starts).astype(np.uint64))
+    hashes = mix((sums[stops] - sums[starts]) * inverse[starts] + (stops - starts).astype(np.uint64))
+    for i in np.flatnonzero(stops - starts > LONG_SPAN):
+        hashes[i] = xxhash.xxh3_64_intdigest(data[starts[i]:stops[i]].tobytes())
+    return hashes
 
 
 def texts_of(index: np.ndarray, first: np.ndarray) -> np.ndarray:

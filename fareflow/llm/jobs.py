@@ -14,6 +14,7 @@ from fareflow.llm import (
     likelihood_rules,
     line_index,
     near_duplicates,
+    overlap_join,
     secret_forest,
     sequence_packing,
     severity,
@@ -81,6 +82,11 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
 
 
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of every document over links of 90% shared three-word shingles."""
+    return overlap_join.overlapping_documents(read_table(spark, folder, "documents"))
+
+
 def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's byte-level token ids and of the text decoded from them."""
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

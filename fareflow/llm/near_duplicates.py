@@ -35,19 +35,19 @@ ROWS = 4
 SMALL_BUCKET = 16
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct shingle hashes of all texts in one array, and the place of each text's first one."""
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct hashes of the ``size``-word shingles of all texts in one array, and the place of each text's first one."""
     starts, stops, first = word_bounds(data, offsets)
     words = span_hashes(LOWER[data], starts, stops)
     counts = np.diff(first)
-    shingles = words + np.uint64(WORDS)
-    for i in range(1, min(WORDS, len(words))):
+    shingles = words + np.uint64(size)
+    for i in range(1, min(size, len(words))):
         shingles[:len(words) - i] = mix(shingles[:len(words) - i] * np.uint64(3) + words[i:])
     text = texts_of(np.arange(len(words)), first)
     whole = np.zeros(len(words), dtype=bool)
-    if len(words) >= WORDS:
-        whole[:len(words) - WORDS + 1] = text[:len(words) - WORDS + 1] == text[WORDS - 1:]
-    for short in np.flatnonzero((counts > 0) & (counts < WORDS)):
+    if len(words) >= size:
+        whole[:len(words) - size + 1] = text[:len(words) - size + 1] == text[size - 1:]
+    for short in np.flatnonzero((counts > 0) & (counts < size)):
         value = counts[short:short + 1].astype(np.uint64)
         for word in words[first[short]:first[short + 1]]:
             value = mix(value * np.uint64(7) + word)

@@ -7,9 +7,10 @@ lists are left aside, a heap merges the short rest, and whatever turns up there
 up in the long lists by binary search.
 
 An inverted index of a whole corpus fits no task, so clusters that hold all links are
-formed first. Every text is listed under its rarest shingles, just so many that linked
-texts must meet in one list. Within a list, texts are near each other if the parities of
-their shingles' bits allow a link; that never rules out a true one. Each cluster is then
+formed first. Every text is listed under its rarest shingles, so many that linked texts
+must meet in a known number of lists; a text that meets others in fewer has no link.
+The rest meet in their very rarest lists. There, texts are near each other if the parities
+of their shingles' bits allow a link; that never rules out a true one. Each cluster is then
 searched by itself. Lists and clusters of more than BLOCK texts are cut into blocks, and
 every pair of blocks meets in a task of its own.
 """
@@ -61,14 +62,19 @@ def shingle_frequencies(texts: DataFrame, words: int = WORDS) -> np.ndarray:
     return counts
 
 
+def spare(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many shingles texts of these sizes may have that a linked text lacks."""
+    return (100 - percent) * sizes // 100
+
+
 def rarest(shingles: np.ndarray, first: np.ndarray, frequencies: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rarest shingles of every text, so many that two linked texts have one in common, and each text's first one.
+    """The 2 * spare + 1 rarest shingles of every text, rarest first, and the place of each text's first one.
 
-    A text of n shingles has at least ceil(percent * n / 100) in common with a linked one,
-    so one of them is among its n + 1 minus that many first ones in any common order.
+    With any common order of shingles, two linked texts share one of their first spare + 1,
+    and spare + 1 (of the smaller text) of their first 2 * spare + 1.
     """
     sizes = np.diff(first)
-    listed = np.where(sizes > 0, sizes + 1 - -(-percent * sizes // 100), 0)
+    listed = np.where(sizes > 0, 2 * spare(sizes, percent) + 1, 0)
     text = np.repeat(np.arange(len(sizes)), sizes)
     order = np.lexsort((shingles, frequencies[(shingles % np.uint64(BUCKETS)).astype(np.int64)], text))
     place = np.arange(len(shingles)) - first[:-1][text]
@@ -76,7 +82,10 @@ def rarest(shingles: np.ndarray, first: np.ndarray, frequencies: np.ndarray, per
 
 
 def _sketches(texts: DataFrame, frequencies: np.ndarray, percent: int, words: int) -> DataFrame:
-    """(doc, key, n, set, rare) for every row of (doc, key, text)."""
+    """(doc, key, n, set, spare, least_spare, rare) for every row of (doc, key, text).
+
+    least_spare is what the smallest text that may be linked can spare.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(frequencies)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,13 +93,14 @@ def _sketches(texts: DataFrame, frequencies: np.ndarray, percent: int, words: in
             for row, data, offsets in text_slices(batch.column(2)):
                 shingles, first = shingle_sets(data, offsets, words)
                 rare, begins = rarest(shingles, first, shared.value, percent)
-                n = len(offsets) - 1
-                yield pa.record_batch([batch.column(0).slice(row, n), batch.column(1).slice(row, n), pa.array(np.diff(first)),
-                                       _names(shingles, first),
+                n, sizes = len(offsets) - 1, np.diff(first)
+                extra = spare(sizes, percent)
+                yield pa.record_batch([batch.column(0).slice(row, n), batch.column(1).slice(row, n), pa.array(sizes),
+                                       _names(shingles, first), pa.array(extra), pa.array(spare(sizes - extra, percent)),
                                        pa.ListArray.from_arrays(begins.astype(np.int32), pa.array(rare.view(np.int64)))],
-                                      names=["doc", "key", "n", "set", "rare"])
+                                      names=["doc", "key", "n", "set", "spare", "least_spare", "rare"])
 
-    return texts.mapInArrow(sketch, "doc long, key long, n long, set binary, rare array<long>")
+    return texts.mapInArrow(sketch, "doc long, key long, n long, set binary, spare long, least_spare long, rare array<long>")
 
 
 def _full_sets(texts: DataFrame, words: int) -> DataFrame:
@@ -200,15 +210,22 @@ def _clusters(sets: DataFrame, members: DataFrame, percent: int, block: int) ->
 
 def _links(texts: DataFrame, sketches: DataFrame, percent: int, words: int, block: int) -> DataFrame:
     """(node, root) of all sets that have a link; the sets of a root are connected."""
-    # a set this small has only equal ones within reach, and those share its name
-    nodes = (sketches.where((100 - percent) * F.col("n") >= percent).groupBy("set")
-             .agg(F.min("key").alias("key"), F.first("rare").alias("rare")))
-    postings = nodes.select("set", "key", F.explode("rare").alias("shingle"))
+    # a set without a spare shingle has only equal ones within reach, and those share its name
+    nodes = (sketches.where(F.col("spare") > 0).groupBy("set")
+             .agg(F.min("key").alias("key"), F.first("spare").alias("spare"), F.first("least_spare").alias("least_spare"),
+                  F.first("rare").alias("rare")))
+    nodes = stored(nodes.withColumn("node", F.xxhash64("set")), "distinct-sets")
+    postings = nodes.select("node", "least_spare", F.explode("rare").alias("shingle"))
+    shared = postings.groupBy("shingle").agg(F.count("*").alias("size")).where("size > 1").select("shingle")
+    possible = (postings.join(shared, "shingle").groupBy("node").agg(F.count("*").alias("met"), F.max("least_spare").alias("least_spare"))
+                .where("met > least_spare").select("node"))
+    listed = stored(nodes.join(possible, "node").select("set", "key", F.explode(F.slice("rare", 1, F.col("spare").cast("int") + 1))
+                                                        .alias("shingle")), "rarest-lists")
     digests = [F.bit_xor(F.xxhash64("set", F.lit(i))).alias(f"digest{i}") for i in range(2)]
     # lists with the same members would all tell the same, so one of them stays
-    lists = (postings.groupBy("shingle").agg(F.count("*").alias("size"), *digests).where("size > 1")
+    lists = (listed.groupBy("shingle").agg(F.count("*").alias("size"), *digests).where("size > 1")
              .groupBy("size", "digest0", "digest1").agg(F.min("shingle").alias("shingle")).select("shingle"))
-    members = stored(postings.join(lists, "shingle"), "shingle-lists")
+    members = stored(listed.join(lists, "shingle"), "shingle-lists")
     wanted = members.select("key", "set").distinct()
     sets = stored(_full_sets(texts.join(wanted, "key").select("set", "text"), words).dropDuplicates(["set"]), "full-sets")
     clusters = _clusters(sets, members.select("shingle", "set"), percent, block)
@@ -227,7 +244,7 @@ def overlapping_documents(docs: DataFrame, percent: int = 90, words: int = WORDS
     """(id, n_shingles, component_id) for every row of ``docs``.
 
     Two texts are linked when their sets of ``words``-word shingles share at least
-    ``percent`` percent of their union; case of A-Z does not matter. A text with fewer words
+    ``percent`` percent (50 or more) of their union; case of A-Z does not matter. A text with fewer words
     is one shingle. component_id is the smallest id that links lead to. Null, empty and
     blank texts have no shingles and link with nothing. Rows that repeat an id are joined
     by their own texts; rows without an id take part and have a null component_id where

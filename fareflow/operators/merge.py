@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareflow.operators.layout import write_partitioned
-from fareflow.session import fresh_dir
+from fareflow.session import discard, fresh_dir
 
 
 def insert_only(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
@@ -269,7 +269,7 @@ class PartitionedTable:
         # One value per partition the batch touches: bounded by the partition count, not the rows.
         return [r[0] for r in self._tagged(df).select(self.partition_col).distinct().collect()]
 
-    def _current(self, batch: DataFrame) -> DataFrame:
+    def rows_near(self, batch: DataFrame) -> DataFrame:
         """The table's rows in the partitions that ``batch`` touches, the one without a value included."""
         return self._raw().filter(one_of(self.partition_col, self._touched(batch))).drop(self.partition_col)
 
@@ -283,6 +283,7 @@ class PartitionedTable:
         contents.write.parquet(staging)
         contents = self.spark.read.schema(contents.schema).parquet(staging)
         write_partitioned(contents, self.path, [self.partition_col], mode="overwrite", dynamic=True)
+        discard(self.spark, staging)
         self._store_schema(contents.schema, keep_old=True)
         schema = self._raw().drop(self.partition_col).schema
         for value in cleared:
@@ -290,17 +291,25 @@ class PartitionedTable:
                 f"{self.path}/{self.partition_col}={value}")
         return self.read()
 
-    def upsert(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Replace rows whose keys occur in ``batch`` and insert the rest."""
+    def upsert(self, batch: DataFrame, keys: Sequence[str], removed: DataFrame | None = None) -> DataFrame:
+        """Replace rows whose keys occur in ``batch`` and insert the rest; rows with the keys of ``removed`` go.
+
+        ``removed`` has the columns of ``batch``. A partition that loses all its rows stays as an empty one.
+        """
         if not self.exists():
             return self.replace_all(batch)
-        return self._rewrite(self._tagged(upsert(self._current(batch), batch, keys)))
+        if removed is not None:
+            touched = batch.unionByName(removed)
+            contents = self._tagged(upsert(self.rows_near(touched), touched, keys).join(removed.select(*keys), list(keys), "left_anti"))
+            present = {r[0] for r in contents.select(self.partition_col).distinct().collect()}
+            return self._rewrite(contents, [value for value in self._touched(removed) if value not in present])
+        return self._rewrite(self._tagged(upsert(self.rows_near(batch), batch, keys)))
 
     def delete_insert(self, batch: DataFrame, key: str) -> DataFrame:
         """Remove every row whose ``key`` value occurs in ``batch``, then insert ``batch``."""
         if not self.exists():
             return self.replace_all(batch)
-        return self._rewrite(self._tagged(delete_insert(self._current(batch), batch, key)))
+        return self._rewrite(self._tagged(delete_insert(self.rows_near(batch), batch, key)))
 
     def replace_interval(self, fresh: DataFrame, ts: str, lo: str, hi: str) -> DataFrame:
         """Swap the rows of ``[lo, hi)`` on ``ts`` for ``fresh`` rows, touching only those partitions."""

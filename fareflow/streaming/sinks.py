@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from fareflow.operators.layout import write_partitioned
 from fareflow.operators.merge import one_of
-from fareflow.session import fresh_dir
+from fareflow.session import discard, fresh_dir
 
 DELETED = "_deleted"
 _DAY = "_window_day"
@@ -62,6 +62,7 @@ class KeyedTable:
             result.write.parquet(staging)
             result = self.spark.read.schema(result.schema).parquet(staging)
             write_partitioned(result, self.path, [_DAY], self.keys, mode="overwrite", dynamic=True)
+            discard(self.spark, staging)
         finally:
             batch.unpersist()
 

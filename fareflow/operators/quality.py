@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -84,11 +84,15 @@ def check_sign(df: DataFrame, column: str, rule: str = "non_negative") -> DataFr
     return df.filter(c.isNotNull() & bad(c))
 
 
+def _matches(c: Column, pattern: str) -> Column:
+    """Whether the whole text matches; a line break at its end counts as text."""
+    return c.rlike(rf"\A(?:{pattern})\z")
+
+
 def check_pattern(df: DataFrame, column: str, pattern: str, count_name: str = "rows") -> DataFrame:
     """Distinct non-NULL values that do not match ``pattern`` in full, with counts."""
     c = F.col(column)
-    anchored = pattern if pattern.startswith("^") else f"^(?:{pattern})$"
-    return (df.filter(c.isNotNull() & ~c.rlike(anchored)).groupBy(column)
+    return (df.filter(c.isNotNull() & ~_matches(c, pattern)).groupBy(column)
             .agg(F.count(F.lit(1)).alias(count_name)))
 
 
@@ -191,9 +195,7 @@ def _offending(test: DataTest):
         lo, hi = test.values
         return c.isNotNull() & ((c < F.lit(lo)) | (c > F.lit(hi)))
     if test.kind == "pattern":
-        pattern = test.values[0]
-        anchored = pattern if pattern.startswith("^") else f"^(?:{pattern})$"
-        return c.isNotNull() & ~c.rlike(anchored)
+        return c.isNotNull() & ~_matches(c, test.values[0])
     raise ValueError(f"{test.kind!r} is not a row-level check")
 
 
@@ -213,6 +215,15 @@ def _failing_rows(test: DataTest, models: dict[str, DataFrame]) -> DataFrame:
     raise ValueError(f"unknown test kind {test.kind!r}")
 
 
+class DataTestsFailed(Exception):
+    """Data tests found offending rows; ``summary`` is the caller's report."""
+
+    def __init__(self, summary: DataFrame, failing: int):
+        self.summary = summary
+        self.failing = failing
+        super().__init__(f"{failing} data test(s) failed")
+
+
 def run_suite(tests: Sequence[DataTest], models: dict[str, DataFrame]) -> DataFrame:
     """Run every test and return (model, test, column_name, failing_rows, status).
 

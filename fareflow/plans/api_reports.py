@@ -76,12 +76,10 @@ def compare_with_fetched(spark: SparkSession, base: str, url_template: str) -> D
     what was fetched, and how many rows only one of the two loads has, repeats counted.
     """
     raw = tables.read_table(spark, base, "api_pages").select("resource").distinct()
-    resources = [r["resource"] for r in raw.collect()]  # the collections that the API offers: a handful
-    paged_api.register(spark)
-    pages = (spark.read.format("paged_api").option("url_template", url_template)
-             .option("resources", ",".join(resources)).option("max_pages", api.MAX_PAGES).load())
+    fetched_pages = fresh_dir(spark, "fetched_api_pages")  # written first, so no page is requested twice
+    append_rows(paged_api.fetch_pages(raw, url_template, api.MAX_PAGES), fetched_pages)
     target = fresh_dir(spark, "fetched_api_trips")
-    append_rows(api.records(pages), target)
+    append_rows(api.records(spark.read.schema(paged_api.PAGE_SCHEMA).parquet(fetched_pages)), target)
     fetched = spark.read.parquet(target).select(*api.LOADED_COLUMNS)
     sums = fetched.groupBy("resource").agg(F.count_distinct("page_number").cast("int").alias("pages_read"),
                                            F.count("*").alias("records"), F.sum("total_amt").alias("total_amt"))

@@ -3,7 +3,7 @@
 _RECORD = ('[{"vendor_name": "VARCHAR", "Trip_Pickup_DateTime": "VARCHAR", "Trip_Dropoff_DateTime": "VARCHAR", '
            '"Payment_Type": "VARCHAR", "Fare_Amt": "DOUBLE", "Tip_Amt": "DOUBLE", "Total_Amt": "DOUBLE"}]')
 
-API_RECORDS_SQL = f"""
+_PAGES_READ = """
 with once as (
   select resource, page_number, body from (
     select *, row_number() over (partition by resource, page_number order by fetched_at, page_id) as n
@@ -13,7 +13,12 @@ with once as (
   from once group by resource
 ), read as (
   select o.* from once o join stops s using (resource) where s.stop is null or o.page_number < s.stop
-), recs as (
+)"""
+
+API_ITEMS_SQL = f"""{_PAGES_READ}
+select resource, page_number, unnest(from_json(body, '["JSON"]')) as r from read"""
+
+API_RECORDS_SQL = f"""{_PAGES_READ}, recs as (
   select resource, page_number, unnest(from_json(body, '{_RECORD}')) as r from read
 )
 select resource, page_number, cast(r.Trip_Pickup_DateTime as timestamp) as trip_pickup_date_time,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.operators import quality
-from fareflow.operators.quality import DataTest
+from fareflow.operators.quality import DataTest, DataTestsFailed
 from fareflow.plans import warehouse
 from fareflow.schemas import PICKUP_COLUMN
 from fareflow.session import fresh_dir
@@ -24,7 +24,7 @@ from fareflow.sources import tables
 #: Rate codes a yellow trip may carry, as text.
 ACCEPTED_RATE_CODES = ("1", "2", "3", "4", "5", "6")
 #: Shape of a dispatching base code: upper-case B and exactly five digits.
-BASE_CODE_PATTERN = "^B[0-9]{5}$"
+BASE_CODE_PATTERN = "B[0-9]{5}"
 #: Service tags a trip may carry in the warehouse.
 SERVICE_TYPES = ("Green", "Yellow")
 
@@ -144,15 +144,6 @@ MODEL_ORDER = ("dim_zones", "stg_green_trips", "stg_yellow_trips", "stg_fhv_trip
                "int_trips_dedup", "fct_trips_build", "dim_vendors", "fct_monthly_zone_revenue")
 
 
-class DataTestsFailed(RuntimeError):
-    """Raised after a build whose tests found rows; carries the summary frame."""
-
-    def __init__(self, summary: DataFrame, failing: int):
-        self.summary = summary
-        self.failing = failing
-        super().__init__(f"{failing} data test(s) failed")
-
-
 def build_models(spark: SparkSession, base: str, out_dir: str,
                  window: tuple[str, str] | None = None, all_models: bool = True) -> dict[str, DataFrame]:
     """Write every model under ``out_dir`` in dependency order; return them read back.
@@ -228,10 +219,22 @@ def build_and_test(spark: SparkSession, base: str, out_dir: str | None = None,
     return summary
 
 
-def warehouse_data_tests(spark: SparkSession, base: str) -> DataFrame:
-    """The 33 declared tests with failing row counts, over freshly built models."""
-    models = build_models(spark, base, fresh_dir(spark, "warehouse"), all_models=False)
-    return run_model_tests(spark, base, models)
+def warehouse_data_tests(spark: SparkSession, base: str, fail_on_test_failure: bool = False) -> DataFrame:
+    """The 33 declared tests with failing row counts, over freshly built models.
+
+    With ``fail_on_test_failure`` the run fails with :class:`DataTestsFailed` when any
+    test finds rows; the exception carries the report.
+    """
+    folder = fresh_dir(spark, "warehouse")
+    results = run_model_tests(spark, base, build_models(spark, base, folder, all_models=False))
+    if not fail_on_test_failure:
+        return results
+    results.write.parquet(f"{folder}/_tests")
+    results = spark.read.parquet(f"{folder}/_tests")
+    failing = results.filter(F.col("status") == "fail").count()
+    if failing:
+        raise DataTestsFailed(results, failing)
+    return results
 
 
 def warehouse_build_and_test(spark: SparkSession, base: str) -> DataFrame:

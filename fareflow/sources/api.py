@@ -16,7 +16,7 @@ module turns them into a flat, typed record table:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
@@ -96,23 +96,35 @@ LOADED_COLUMNS = ["resource", "page_number", "trip_pickup_date_time", "trip_drop
                   "tip_amt", "fare_amt", "total_amt", "vendor_name"]
 
 
-def records_inferred(spark: SparkSession, pages: DataFrame, staging: str, max_pages: int = MAX_PAGES) -> DataFrame:
-    """Like :func:`records`, but with the record schema inferred from the data.
+_ISO_TIME = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?"
 
-    Each record of the pages read is written once as a JSON line (with its
-    resource and page), and ``spark.read.json`` infers one schema over all of
-    them in a distributed pass, timestamps included; names become snake_case.
-    Fields that appear in any record become columns.
+
+def json_records(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """(resource, page_number, record): the records of the pages read as ``variant`` values, nothing declared."""
+    return _page_items(pages, max_pages, "string").select("resource", "page_number", F.parse_json("r").alias("record"))
+
+
+def inferred_types(records: DataFrame) -> dict[str, str]:
+    """Type per field that holds a value in any of ``records`` (see :func:`json_records`), in one pass.
+
+    ``bigint`` where all numbers are written without point and exponent, ``double`` for other numbers,
+    ``timestamp`` where all texts are ISO date-times, else ``string``. One row per field name
+    reaches the driver.
     """
-    lines = _page_items(pages, max_pages, "string")
-    # {"resource":..,"page_number":..} without its closing brace, then the raw record.
-    head = F.to_json(F.struct("resource", "page_number"))
-    wrapped = lines.withColumn("_head", head).select(
-        F.concat(F.expr("substr(_head, 1, length(_head) - 1)"), F.lit(', "record": '), F.col("r"), F.lit("}"))
-        .alias("value"))
-    wrapped.write.mode("overwrite").text(staging)
-    parsed = spark.read.option("inferTimestamp", True).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX") \
-        .json(staging)
-    fields = parsed.schema["record"].dataType.fieldNames()
-    return parsed.select("resource", F.col("page_number").cast("int").alias("page_number"),
-                         *[F.col(f"record.`{f}`").alias(snake_case(f)) for f in fields])
+    field = records.lateralJoin(records.sparkSession.tvf.variant_explode(F.col("record").outer()))
+    kind = F.schema_of_variant("value")
+    text = F.variant_get("value", "$", "string")
+    found = (field.select("key", kind.alias("kind"), text.alias("text")).filter("kind <> 'VOID'").groupBy("key").agg(
+        F.bool_and(F.col("kind") == "BIGINT").alias("whole"),
+        F.bool_and(F.col("kind").rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$")).alias("number"),
+        F.bool_and((F.col("kind") == "STRING") & F.col("text").rlike(f"^{_ISO_TIME}$")).alias("time")))
+    return {r["key"]: "bigint" if r["whole"] else "double" if r["number"] else "timestamp" if r["time"] else "string"
+            for r in found.orderBy("key").collect()}
+
+
+def typed_records(records: DataFrame, types: dict[str, str] | None = None) -> DataFrame:
+    """``records`` with one typed, snake_case column per field; the types are inferred unless given."""
+    types = inferred_types(records) if types is None else types
+    path = lambda name: "$['" + name.replace("'", "\\'") + "']"
+    return records.select("resource", "page_number", *[
+        F.variant_get("record", path(name), kind).alias(snake_case(name)) for name, kind in types.items()])

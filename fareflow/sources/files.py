@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +76,15 @@ def list_month_files(spark: SparkSession, root: str, service: str, extension: st
     return dict(sorted(out.items()))
 
 
+def finished_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders directly under ``root`` whose write has ended, by name."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    names = sorted(st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory())
+    return [name for name in names if fs.exists(_fs(spark, f"{name}/_SUCCESS")[1])]
+
+
 def file_name_column(service: str) -> F.Column:
     """``<service>_tripdata_YYYY-MM.csv`` taken from each row's source path (``.gz`` dropped)."""
     return F.regexp_extract(F.col("_metadata.file_path"), rf"({service}_tripdata_\d{{4}}-\d{{2}}\.csv)", 1)
@@ -113,10 +123,10 @@ def read_parquet_drifting(spark: SparkSession, paths: Sequence[str]) -> DataFram
     Files are grouped by their footer schema and each group is one scan; the
     groups are unioned by name, so a column that is int in one group and double
     in another comes out double, and a column missing from a group is NULL.
-    Only footers are read to group the files.
+    Only footers are read to group the files, many side by side.
     """
     groups: dict[str, list[str]] = {}
-    for p in paths:
-        schema = spark.read.parquet(p).schema
-        groups.setdefault(schema.json(), []).append(p)
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for p, schema in zip(paths, pool.map(lambda path: spark.read.parquet(path).schema.json(), paths)):
+            groups.setdefault(schema, []).append(p)
     return union_by_name([spark.read.parquet(*ps) for ps in groups.values()])

@@ -312,17 +312,43 @@ def test_pages_fetched_by_the_data_source(spark):
             json.dump(records, out)
     paged_api.register(spark)
     fetched = (spark.read.format("paged_api").option("url_template", f"file://{root}/{{resource}}/{{page}}.json")
-               .option("resources", "r1,r2,r3").option("max_pages", 11).load())
-    assert fetched.count() == 33
+               .option("resources", json.dumps(["r1", "r2", "r3", " a, b/c "])).option("max_pages", 11).load())
+    # one row per page up to the first empty one
+    assert {r["resource"]: r["count"] for r in fetched.groupBy("resource").count().collect()} == {"r1": 3, "r2": 11, "r3": 1, " a, b/c ": 1}
     recs = api.records(fetched)
     counts = {r["resource"]: r["count"] for r in recs.groupBy("resource").count().collect()}
     assert counts == {"r1": 3, "r2": 11}
 
 
+def test_no_page_is_requested_beyond_the_block_of_the_first_empty_one():
+    from fareflow.sources import paged_api
+
+    asked = []  # made-up API: two pages with records, then empty ones
+    request = lambda url: asked.append(url) or ("[{}]" if int(url.rsplit("=")[-1]) < 3 else "[]")
+    got = [number for number, *_ in paged_api.pages_of("a, b", "api/{resource}?page={page}", 11, block=2, request=request)]
+    assert got == [1, 2, 3] and sorted(asked) == [f"api/a%2C%20b?page={i}" for i in range(1, 5)]
+
+
+def test_loads_take_columns_and_types_from_the_records(spark):
+    from fareflow.plans import api_loads
+
+    table = fresh_dir(spark, "test_loads")
+    rows = lambda *texts: spark.createDataFrame([("r", 1, x) for x in texts], "resource string, page_number int, r string").select(
+        "resource", "page_number", F.parse_json("r").alias("record"))
+    first = rows('{"At": "2024-01-01T00:00:00Z", "n": 1, "x": "5", "none": null}', '{"At": "2024-01-02T00:00:00Z", "n": 2}')
+    second = rows('{"At": "2024-01-02T00:00:00Z", "n": 9.5}', '{"At": "2024-01-03T00:00:00Z", "n": 2.0, "x": 7, "newField": true}')
+    api_loads.load_newer_records(spark, table, first, "At")
+    for _ in range(2):
+        loaded = api_loads.load_newer_records(spark, table, second, "At")
+        assert loaded.count() == 3
+    assert sorted(map(tuple, api_loads.column_report(loaded).collect())) == [
+        ("at", "timestamp", 3, 1), ("n", "double", 3, 1), ("new_field", "string", 1, 2), ("x", "string", 2, 1)]
+
+
 def test_inferred_records_equal_declared_records(spark, data_root):
     for folder in ("sf0.001", "odd"):
         pages = spark.read.parquet(f"{data_root}/{folder}/api_pages.parquet")
-        inferred = api.records_inferred(spark, pages, fresh_dir(spark, "test_inferred")).select(*api.LOADED_COLUMNS)
+        inferred = api.typed_records(api.json_records(pages)).select(*api.LOADED_COLUMNS)
         declared = api.records(pages).select(*api.LOADED_COLUMNS)
         assert sorted(map(tuple, inferred.collect()), key=str) == sorted(map(tuple, declared.collect()), key=str)
 

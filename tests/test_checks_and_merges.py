@@ -173,3 +173,21 @@ def test_fact_gains_columns_but_keeps_its_contract(spark, data_root):
     assert {r["source"] for r in after.select("source").distinct().collect()} == {None, "new"}
     with pytest.raises(ContractViolation):
         incremental.refresh_fact(table, fact.drop("vendor_id"))
+
+
+def test_a_line_break_at_the_end_breaks_a_pattern(spark):
+    from fareflow.operators.quality import DataTest, check_pattern, run_suite
+
+    table = spark.createDataFrame([("B12345",), ("B12345\n",), ("xB12345",), (None,)], "code string")
+    assert {r["code"] for r in check_pattern(table, "code", "B[0-9]{5}").collect()} == {"B12345\n", "xB12345"}
+    (found,) = run_suite([DataTest("t", "pattern", ("code",), ("B[0-9]{5}",))], {"t": table}).collect()
+    assert found["failing_rows"] == 2
+
+
+def test_failing_data_tests_can_fail_the_run(spark, data_root):
+    from fareflow.operators.quality import DataTestsFailed
+    from fareflow.plans import checks
+
+    with pytest.raises(DataTestsFailed) as failed:
+        checks.warehouse_data_tests(spark, f"{data_root}/sf0.001", fail_on_test_failure=True)
+    assert failed.value.summary.count() == 33 and failed.value.failing > 0

@@ -57,3 +57,9 @@ select * from ({ZONE_SESSIONS_SQL}) order by num_trips desc, window_start, PULoc
 
 TOP_TIP_HOUR_SQL = f"""
 select * from ({HOURLY_TIPS_SQL}) order by total_tip desc nulls last, window_start limit 1"""
+
+LATE_MESSAGES_SQL = f"""
+select "offset", event_time, watermark, time_bucket(interval 1 hour, event_time) as window_start, zone as PULocationID, total_amount
+from (select *, max(event_time) over (order by "offset" rows between unbounded preceding and 1 preceding)
+        - interval 5 second as watermark from ({_VALID}))
+where time_bucket(interval 1 hour, event_time) + interval 1 hour <= watermark"""

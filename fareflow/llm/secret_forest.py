@@ -1,10 +1,11 @@
 """Secrets in texts: candidate strings, judged by a random forest to remove false positives.
 
 Candidates are runs of at least 16 letters, digits and ``_ + / -`` with a digit among
-them, and the whole body of a private-key block. The forest looks at whether a candidate
-stands where credentials do or has a known key's form, at its length, its mix of characters, how often the kind
-of character changes, how much of it dictionary words cover, whether it is part of a path,
-and the words beside it. It is trained with Spark's own forest and then written out as a
+them, and the whole body of a private-key block. The forest looks at a candidate's length, its
+mix of characters, how often the kind of character changes, how much of it dictionary words
+cover, whether it is part of a path, and the words and signs beside it. A rule on the place
+alone takes ``password = "change-this-password-1"`` for a secret; the forest learns from
+look-alikes that stand in the same places to tell it from a key. It is trained with Spark's own forest and then written out as a
 column expression, so scanning and masking are plain column work on each document's row:
 no document is shuffled and no Python runs on the executors.
 """
@@ -24,7 +25,12 @@ CANDIDATE = KEY_BODY + r"|(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+
 CREDENTIAL_WORDS = r"(?i)(token|secret|passw|api|key|auth|bearer|credential|private)"
 KNOWN_KEYS = (r"^((AKIA|ASIA)[0-9A-Z]{16}$|gh[opsur]_[A-Za-z0-9]{30}|github_pat_|glpat-|xox[abeprs]-|[rs]k_(live|test)_"
               r"|sk-(proj-|ant-)?[A-Za-z0-9]{20}|AIza[0-9A-Za-z_-]{35}$)")
-FEATURES = ["named", "length", "digits", "capitals", "distinct", "transitions", "dictionary", "path", "assigned", "quoted", "credential"]
+FEATURES = ["length", "digits", "capitals", "distinct", "transitions", "dictionary", "path", "assigned", "quoted", "credential",
+            "mixed", "called", "header", "known", "block"]
+HEADER = r"""(?i)(\bbearer|authorization["']?\s*[=:]\s*["']?\w+)\s+$"""
+BLOCK = r"PRIVATE KEY( BLOCK)?-----\s*$"
+CALLED = r"^(\(|\[|\.\w)"
+MIXED = "[0-9][A-Za-z]|[A-Za-z][0-9]"
 MASK = "[SECRET]"
 BESIDE = 40
 
@@ -49,12 +55,11 @@ def _stands_as_credential(before: Column, value: Column, after: Column) -> Colum
     tells keys from names such as ``order_items_2024``, and no call or member may follow.
     """
     quoted = before.rlike(CREDENTIAL_WORDS + r"""\w*["']?\s*[=:]\s*["']$""")
-    bare = before.rlike(CREDENTIAL_WORDS + r"""\w*["']?\s*[=:]\s*$""") & ~after.rlike(r"^(\(|\[|\.\w)")
-    header = before.rlike(r"""(?i)(\bbearer|authorization["']?\s*[=:]\s*["']?\w+)\s+$""")
-    mixed = value.rlike("[0-9][A-Za-z]|[A-Za-z][0-9]")
+    bare = before.rlike(CREDENTIAL_WORDS + r"""\w*["']?\s*[=:]\s*$""") & ~after.rlike(CALLED)
+    header, mixed = before.rlike(HEADER), value.rlike(MIXED)
     token = value.startswith("eyJ") & after.startswith(".")
     return ((quoted & value.rlike("[A-Za-z]")) | ((bare | header) & mixed) | value.rlike(KNOWN_KEYS) | token
-            | before.rlike(r"PRIVATE KEY( BLOCK)?-----\s*$"))
+            | before.rlike(BLOCK))
 
 
 def _features(before: Column, value: Column, after: Column, dictionary: list[str]) -> list[Column]:
@@ -63,12 +68,14 @@ def _features(before: Column, value: Column, after: Column, dictionary: list[str
     known = "(?i)(" + "|".join(dictionary) + ")" if dictionary else "$^"
     flag = lambda condition: condition.cast("double")
     return [
-        flag(_stands_as_credential(before, value, after)), size, share("[0-9]"), share("[A-Z]"), F.size(F.array_distinct(F.split(value, ""))) / size,
+        size, share("[0-9]"), share("[A-Z]"), F.size(F.array_distinct(F.split(value, ""))) / size,
         share("(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]|(?<=[a-z])[A-Z]"),
         1 - F.length(F.regexp_replace(value, known, "")) / size,
         flag(value.contains("/") | before.rlike(r"[/\\.@]$") | after.rlike(r"^[/\\.@]\w")),
         flag(before.rlike(r"""[=:]\s*["']?$""")), flag(before.rlike("""["']$""") & after.rlike("""^["']""")),
-        flag(before.rlike(CREDENTIAL_WORDS)),
+        flag(before.rlike(CREDENTIAL_WORDS + r"""\w*["']?\s*[=:]\s*["']?$""")), flag(value.rlike(MIXED)), flag(after.rlike(CALLED)),
+        flag(before.rlike(HEADER)), flag(value.rlike(KNOWN_KEYS) | (value.startswith("eyJ") & after.startswith("."))),
+        flag(before.rlike(BLOCK)),
     ]
 
 
@@ -98,8 +105,8 @@ class SecretForest:
         self.trees, self.dictionary = trees, dictionary
 
     @classmethod
-    def train(cls, findings: DataFrame, dictionary: list[str], most_findings: int = 5000, trees: int = 15,
-              depth: int = 5) -> SecretForest:
+    def train(cls, findings: DataFrame, dictionary: list[str], most_findings: int = 5000, trees: int = 25,
+              depth: int = 6) -> SecretForest:
         """Fit on at most ``most_findings`` rows (before, value, after, secret), half of them secrets where there are enough.
 
         Rows with a null among them teach nothing. Without both labels, every candidate
@@ -116,9 +123,9 @@ class SecretForest:
             seen = [r["secret"] for r in rows.select("secret").distinct().collect()]
             if len(seen) < 2:
                 return cls([seen[0] if seen else 0.0], dictionary)
-            # every split may use every feature, or a form that is rare in the corpus would be outvoted
+            # each split sees half of the features: one that parts the examples well must not decide alone
             model = RandomForestClassifier(labelCol="secret", numTrees=trees, maxDepth=depth, seed=11,
-                                           featureSubsetStrategy="all").fit(rows)
+                                           featureSubsetStrategy="0.5").fit(rows)
         finally:
             rows.unpersist()
         return cls([_parse(tree.toDebugString) for tree in model.trees], dictionary)
@@ -181,7 +188,29 @@ def mask_secrets(docs: DataFrame, forest: SecretForest, least: float = 0.5, text
     return docs.withColumn(text_column, F.when(text.rlike(CANDIDATE), joined).otherwise(text))
 
 
+def look_alikes(findings: DataFrame, dictionary: list[str]) -> DataFrame:
+    """Harmless values in the places of the secrets among ``findings``, labelled 0.
+
+    Each is made of dictionary words and a number, like the placeholders, names and paths that
+    people write where a key belongs. Private keys and values of a known key's form have none.
+    """
+    if not dictionary:
+        return findings.limit(0)
+    words = F.array(*map(F.lit, dictionary))
+    word = lambda seed: F.element_at(words, (1 + F.pmod(F.xxhash64("value", "before", F.lit(seed)), F.lit(len(dictionary)))).cast("int"))
+    sign = F.element_at(F.array(*map(F.lit, "-_/")), (1 + F.pmod(F.xxhash64("value"), F.lit(3))).cast("int"))
+    number = F.pmod(F.xxhash64("before"), F.lit(2030)).cast("string")
+    made = F.concat(*[x for i in range(4) for x in (word(i), sign)], number)
+    return (findings.filter((F.col("secret") == 1) & ~F.col("value").rlike(KNOWN_KEYS) & ~F.col("before").rlike(BLOCK))
+            .withColumn("value", made).withColumn("secret", F.lit(0)))
+
+
 def train_on_corpus(docs: DataFrame, text_column: str = "text") -> SecretForest:
-    """A forest for ``docs`` from findings labelled by :func:`label_by_format`, until reviewed ones exist."""
+    """A forest for ``docs`` until reviewed findings exist.
+
+    It learns from the corpus's findings as :func:`label_by_format` labels them, and from
+    :func:`look_alikes`, whose label is certain.
+    """
     findings = label_by_format(candidate_findings(docs, text_column))
-    return SecretForest.train(findings, common_words(docs, text_column))
+    dictionary = common_words(docs, text_column)
+    return SecretForest.train(findings.unionByName(look_alikes(findings, dictionary)), dictionary)

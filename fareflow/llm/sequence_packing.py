@@ -26,7 +26,7 @@ from fareflow.llm.common import stored
 from fareflow.llm.text_arrays import span_hashes, text_slices, word_bounds
 
 BLOCK_PIECES = 1 << 14
-CACHED_WORDS = 250_000  # a worker keeps them after the job, about 200 bytes each
+CACHED_WORDS = 100_000  # a worker keeps them after the job, about 200 bytes each
 
 
 def _byte_letters() -> dict[int, str]:

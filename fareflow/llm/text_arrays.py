@@ -65,7 +65,8 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(1 << max(n, SLICE_BYTES).bit_length())
+    """At least ``n`` powers; all slices of the usual size share one table."""
+    return _powers(SLICE_BYTES + 1 if n <= SLICE_BYTES + 1 else 1 << n.bit_length())
 
 
 def mix(x: np.ndarray) -> np.ndarray:

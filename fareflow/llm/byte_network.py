@@ -162,8 +162,13 @@ class ByteNetwork:
 
 def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", most_documents: int = 1600,
                   longest: int = 8000) -> ByteNetwork:
-    """Fit the network on at most ``most_documents`` labelled texts of up to ``longest`` characters."""
-    rows = labelled_texts(docs, labels, label, most_documents, longest=longest).orderBy("document_id").toPandas()
+    """Fit the network on at most ``most_documents`` labelled texts of any length.
+
+    A text of more than ``longest`` characters teaches by a stretch of that length from
+    anywhere in it, which bounds the memory of the training; scoring reads whole texts.
+    """
+    rows = labelled_texts(docs, labels, label, most_documents, longest=longest).where("text is not null")
+    rows = rows.orderBy("document_id").toPandas()
     return ByteNetwork().fit([text.encode() for text in rows["text"]], rows["label"].to_numpy(dtype=np.float32))
 
 

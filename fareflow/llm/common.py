@@ -38,15 +38,19 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, bound: int,
 
     Classifiers are fitted on this sample; a model has a fixed number of weights,
     so more rows than the bound would not improve it. Rows with a null id or label
-    take no part, an id labelled twice counts once, with its highest label. With
-    ``longest``, only texts of at most so many characters are drawn.
+    take no part, an id labelled twice counts once, with its highest label. Texts of
+    any length are drawn. With ``longest``, a longer text is represented by so many of
+    its characters, from a place that a hash of its id chooses.
     """
     known = (labels.where(F.col(label).isNotNull() & F.col(id_column).isNotNull())
              .groupBy(F.col(id_column).alias("sampled_id")).agg(F.max(label).cast("int").alias("label")))
     chosen = known.orderBy(F.xxhash64("sampled_id", F.lit(7)), "sampled_id").limit(bound)
     texts = docs.select(F.col(id_column).alias("document_id"), F.col(text_column).alias("text"))
-    if longest is not None:
-        texts = texts.where(F.length("text") <= longest)
     # the sample holds at most `bound` pairs of numbers, so sending it to every task is cheap at any size
-    return (texts.join(F.broadcast(chosen), F.col("document_id") == F.col("sampled_id"))
-            .select("document_id", "text", "label"))
+    drawn = texts.join(F.broadcast(chosen), F.col("document_id") == F.col("sampled_id"))
+    text = F.col("text")
+    if longest is not None:
+        spare = F.greatest(F.length("text") - longest, F.lit(0))
+        start = F.pmod(F.xxhash64("document_id"), spare + 1) + 1
+        text = F.when(spare > 0, F.substring("text", start.cast("int"), F.lit(longest))).otherwise(text)
+    return drawn.select("document_id", text.alias("text"), "label")

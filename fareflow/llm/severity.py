@@ -93,34 +93,35 @@ def fit_ordinal(values: np.ndarray, grades: np.ndarray, levels: int, times: np.n
 
 
 def _example_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct features and how often it has them, so that what a long text sends grows with its vocabulary."""
     for batch in batches:
         for first, data, offsets in text_slices(batch.column(0)):
             found, text = text_features(data, offsets)
             order = np.argsort(text, kind="stable")
             cuts = np.searchsorted(text[order], np.arange(len(offsets)))
-            rows = [found[order[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-            yield pa.record_batch([pa.array(rows, pa.binary()), batch.column(1).slice(first, len(rows))],
-                                  names=["features", "label"])
+            counted = [np.unique(found[order[a:b]], return_counts=True) for a, b in zip(cuts[:-1], cuts[1:])]
+            yield pa.record_batch([pa.array([names.tobytes() for names, _ in counted], pa.binary()),
+                                   pa.array([times.astype(np.int32).tobytes() for _, times in counted], pa.binary()),
+                                   batch.column(1).slice(first, len(counted))], names=["features", "times", "label"])
 
 
 def learn_severity(docs: DataFrame, labels: DataFrame, label: str = "toxic", most_documents: int = 8000,
-                   longest: int = 20_000, most_features: int = 512) -> SeverityModel:
-    """Fit severity grades on at most ``most_documents`` labelled texts of up to ``longest`` characters.
+                   most_features: int = 512) -> SeverityModel:
+    """Fit severity grades on at most ``most_documents`` labelled texts, whole and of any length.
 
     Labels above 1 are taken as grades. Where the labels only say toxic or not (0 and 1),
     the toxic half with more toxic vocabulary becomes grade 2. Without toxic or without
     harmless examples the model rates everything alike.
     """
-    examples = labelled_texts(docs, labels, label, most_documents, longest=longest).select("text", "label")
-    rows = examples.mapInArrow(_example_features, "features binary, label int").toPandas()
+    examples = labelled_texts(docs, labels, label, most_documents).select("text", "label")
+    rows = examples.mapInArrow(_example_features, "features binary, times binary, label int").toPandas()
     grades = rows["label"].to_numpy(dtype=np.int64) if len(rows) else np.zeros(0, np.int64)
     toxic = grades > 0
     if not toxic.any() or toxic.all():
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([-3.0 if toxic.any() else 3.0, 30.0]))
     lists = [np.frombuffer(x, np.uint64) for x in rows["features"]]
-    unique = [np.unique(x) for x in lists]
-    names, place = np.unique(np.concatenate(unique), return_inverse=True)
-    owner = np.repeat(np.arange(len(unique)), [len(x) for x in unique])
+    names, place = np.unique(np.concatenate(lists), return_inverse=True)
+    owner = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
     with_toxic = np.bincount(place, toxic[owner], len(names))
     with_other = np.bincount(place, ~toxic[owner], len(names))
     a, b = (with_toxic + 0.5) / (toxic.sum() + 1), (with_other + 0.5) / ((~toxic).sum() + 1)
@@ -129,9 +130,10 @@ def learn_severity(docs: DataFrame, labels: DataFrame, label: str = "toxic", mos
     features = names[chosen[evidence[chosen] > 0]]
     values = np.zeros((len(lists), len(features)), dtype=np.float64)
     if len(features):
-        for i, x in enumerate(lists):
+        for i, (x, times) in enumerate(zip(lists, rows["times"])):
             at = np.minimum(np.searchsorted(features, x), len(features) - 1)
-            values[i] = np.log1p(np.bincount(at[features[at] == x], minlength=len(features)))
+            known = features[at] == x
+            values[i, at[known]] = np.log1p(np.frombuffer(times, np.int32)[known])
     if grades.max() == 1:
         amount = values.sum(axis=1)
         grades = grades + (toxic & (amount > np.median(amount[toxic])))

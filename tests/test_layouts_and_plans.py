@@ -22,6 +22,15 @@ def test_even_files(spark, data_root):
     assert len(rows) == 4 and max(rows) - min(rows) <= 0.01 * sum(rows) / 4 + 8
 
 
+def test_even_shares_reach_their_task_without_a_shuffle(spark):
+    rows = spark.range(0, 1003, 1, 5).withColumn("text", F.col("id").cast("string"))
+    shares = layout.even_shares(rows, fresh_dir(spark, "test_shares"), 3)
+    assert "Exchange" not in _plan(shares)
+    sizes = [r["count"] for r in shares.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 3 and max(sizes) - min(sizes) <= 5
+    assert sorted(shares.collect()) == sorted(rows.collect())
+
+
 def test_coalesced_files_do_not_shuffle(spark, data_root):
     fhv = tables.raw_trips(spark, f"{data_root}/sf0.01", "fhv")
     assert "Exchange" not in _plan(fhv.coalesce(2))

@@ -216,6 +216,18 @@ def test_month_loads_are_insert_only_and_idempotent(spark):
     assert spark.read.parquet(target["green"]).count() == 4
 
 
+def test_backfill_compares_fingerprints_without_moving_rows(spark):
+    prints = ["aa", "aa", "bb", "bb", "cc"]
+    months = [201901, 201901, 201901, 201902, 201902]  # twice in one file, in two files, in the target
+    staged = spark.createDataFrame([(bytes.fromhex(p), m, T("2019-01-05 10:00:00"), "wide") for p, m in zip(prints, months)],
+                                   "print binary, file_month int, lpep_pickup_datetime timestamp_ntz, other string")
+    current = spark.sql("select 'cc' as unique_row_id, date'2019-01-01' as pickup_month")
+    held = loads._held_before(spark, current, staged, "green")
+    plan = held._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(print") == 1 and "other" not in plan.split("Exchange")[1].split("Scan")[0]
+    assert {(bytes(r["print"]).hex(), r["first"]) for r in held.collect()} == {("bb", 201901), ("cc", 0)}
+
+
 def test_drifting_parquet_widens_and_fills(spark):
     root = fresh_dir(spark, "test_drift")
     spark.createDataFrame([(1, 2)], "Passenger_Count int, a int").write.parquet(f"{root}/m1")

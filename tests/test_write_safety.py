@@ -31,3 +31,18 @@ def test_a_backfill_leaves_its_status(spark, tmp_path):
     assert sorted(spark.read.parquet(written).collect()) == sorted(returned.collect())
     assert {tuple(r) for r in returned.collect()} == {
         (service, month, "failed", 0) for service in targets for month in ("2020-01", "2020-02")}
+
+
+def test_rows_loaded_counts_each_repeated_trip_in_its_first_file(spark, tmp_path):
+    schema = loads.RAW_BY_SERVICE["green"]
+    trip = lambda zone: F.struct(*[F.lit({"vendorid": 1, "pulocationid": zone}.get(f.name)).cast(f.dataType).alias(f.name)
+                                   if f.name != "lpep_pickup_datetime" else F.expr("timestamp_ntz'2019-12-31 23:00:00'").alias(f.name)
+                                   for f in schema.fields])
+    for month, zones in (("2019-12", (1, 1, 2)), ("2020-01", (2, 3)), ("2020-02", (3, 4))):
+        rows = spark.range(1).select(F.explode(F.array(*[trip(zone) for zone in zones])).alias("t")).select("t.*")
+        rows.write.option("header", True).option("compression", "gzip").csv(f"{tmp_path}/files/green_tripdata_{month}.csv.gz")
+    target = {"green": f"{tmp_path}/green"}
+    loads.backfill(spark, target, f"{tmp_path}/files", "2019-12", "2020-01", ("green",))
+    loads.backfill(spark, target, f"{tmp_path}/files", "2019-12", "2020-02", ("green",))
+    loaded = loads.rows_loaded({"green": spark.read.parquet(target["green"])})
+    assert {tuple(r) for r in loaded.collect()} == {("green", 2019, 3), ("green", 2020, 2)}

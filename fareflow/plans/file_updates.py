@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.functions.columns import month_start, surrogate_key
-from fareflow.operators.merge import PartitionedTable
+from fareflow.operators.merge import PartitionedTable, one_of
 from fareflow.plans import warehouse
 from fareflow.session import fresh_dir
 
@@ -30,7 +30,7 @@ def mart_by_month(spark: SparkSession, path: str) -> PartitionedTable:
 def _kept(df: DataFrame, name: str) -> DataFrame:
     """``df``, written once: what it reads is about to be replaced."""
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -80,7 +80,9 @@ def update_trips(fact: PartitionedTable, mart: PartitionedTable, trips: DataFram
     if rivals is None:
         rivals = trips.unionByName(current.select(*trips.columns))
     else:
-        rivals = (rivals.withColumn("rival_id", surrogate_key(*warehouse.TRIP_KEY))
+        months = [r[0] for r in keys.select(month_start("pickup_datetime").alias("month")).distinct().collect()]
+        rivals = (rivals.withColumn("rival_month", month_start("pickup_datetime")).filter(one_of("rival_month", months))
+                  .drop("rival_month").withColumn("rival_id", surrogate_key(*warehouse.TRIP_KEY))
                   .join(keys.select("trip_id"), F.col("rival_id") == F.col("trip_id"), "left_semi").drop("rival_id"))
     fresh = warehouse.build_fct_trips(warehouse.dedup_trips(rivals, payment_types), dim_zones)
     trip_changes = _kept(_changes(current.select(*fresh.columns), fresh, ["trip_id"]), "changed_trips")

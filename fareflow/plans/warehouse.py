@@ -29,6 +29,7 @@ from fareflow.functions.columns import (
     vendor_name,
 )
 from fareflow.operators.dedup import keep_first
+from fareflow.operators.layout import arrange
 from fareflow.operators.quality import enforce_contract
 from fareflow.plans.incremental import trips_by_month
 from fareflow.schemas import FCT_TRIPS_CONTRACT
@@ -118,14 +119,19 @@ def union_trips(green: DataFrame, yellow: DataFrame) -> DataFrame:
     return g.unionByName(y.select(*g.columns))
 
 
-def dedup_trips(unioned: DataFrame, payment_lookup: DataFrame) -> DataFrame:
+def dedup_trips(unioned: DataFrame, payment_lookup: DataFrame, by_month: bool = False) -> DataFrame:
     """One row per vendor, pickup time, pickup zone and service, with an ID.
 
     Keeps the earliest dropoff (NULL last), ties broken by the other columns.
     ``trip_id`` is a surrogate key of the four key columns. A NULL payment code
     becomes 0; codes without a lookup row read ``Unknown``.
+
+    With ``by_month`` the kept rows are brought together by pickup month, as a table
+    partitioned by it needs them. They are at their narrowest then: IDs and names follow.
     """
     kept = keep_first(unioned, TRIP_KEY, ["dropoff_datetime"])
+    if by_month:
+        kept = arrange(kept.withColumn("_month", month_start("pickup_datetime")), "_month")
     pay = payment_lookup.select(F.col("payment_type").cast("int").alias("_pt"),
                                 F.col("description").alias("_desc"))
     joined = kept.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0))).join(
@@ -197,15 +203,17 @@ def staged(spark: SparkSession, base: str, window: tuple[str, str] | None = None
             stage_yellow(tables.raw_trips(spark, base, "yellow"), window))
 
 
-def int_trips(spark: SparkSession, base: str, window: tuple[str, str] | None = None) -> DataFrame:
+def int_trips(spark: SparkSession, base: str, window: tuple[str, str] | None = None,
+              by_month: bool = False) -> DataFrame:
     """Deduplicated, identified trips of a data folder."""
     g, y = staged(spark, base, window)
-    return dedup_trips(union_trips(g, y), tables.payment_types(spark, base))
+    return dedup_trips(union_trips(g, y), tables.payment_types(spark, base), by_month)
 
 
-def fct_trips(spark: SparkSession, base: str, window: tuple[str, str] | None = None) -> DataFrame:
+def fct_trips(spark: SparkSession, base: str, window: tuple[str, str] | None = None,
+              by_month: bool = False) -> DataFrame:
     """The trip fact of a data folder, as a lazy plan (not written)."""
-    return build_fct_trips(int_trips(spark, base, window), build_dim_zones(tables.zones(spark, base)))
+    return build_fct_trips(int_trips(spark, base, window, by_month), build_dim_zones(tables.zones(spark, base)))
 
 
 # ----------------------------------------------------------------------------
@@ -257,8 +265,8 @@ def fct_trips_build(spark: SparkSession, base: str) -> DataFrame:
     The answer is read back from the written table, which later incremental
     refreshes update month by month.
     """
-    fct = fct_trips(spark, base)
-    return trips_by_month(spark, fresh_dir(spark, "fct_trips")).replace_all(fct)
+    fct = fct_trips(spark, base, by_month=True)
+    return trips_by_month(spark, fresh_dir(spark, "fct_trips")).replace_all(fct, arranged=True)
 
 
 def fct_monthly_zone_revenue(spark: SparkSession, base: str, window: tuple[str, str] | None = None) -> DataFrame:

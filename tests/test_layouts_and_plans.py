@@ -96,3 +96,10 @@ def test_dedup_limits_groups_before_the_shuffle(spark, data_root):
 def test_fact_joins_zones_by_broadcast(spark, data_root):
     plan = _plan(warehouse.fct_trips(spark, f"{data_root}/sf0.01"))
     assert plan.count("BroadcastHashJoin") >= 3
+
+
+def test_trips_move_to_their_month_before_keys_and_names_are_added(spark, data_root):
+    plan = _plan(warehouse.fct_trips(spark, f"{data_root}/sf0.001", by_month=True))
+    above, below = plan.split("REBALANCE_PARTITIONS_BY_COL")
+    assert "md5(" in above and "BroadcastHashJoin" in above
+    assert "md5(" not in below.split("Scan parquet")[0]

@@ -30,7 +30,7 @@ def trips_by_month(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def refresh_fact(table: PartitionedTable, fresh_fact: DataFrame, full_refresh: bool = False,
-                 protected: bool = False, lookback: str | None = None) -> DataFrame:
+                 protected: bool = False, lookback: str | None = None, arranged: bool = False) -> DataFrame:
     """Refresh the trip fact from a freshly built fact frame.
 
     * incremental (default): keep fresh rows with a pickup strictly after the
@@ -41,25 +41,26 @@ def refresh_fact(table: PartitionedTable, fresh_fact: DataFrame, full_refresh: b
       in which case it is returned unchanged.
 
     All declared columns must be there with their types; further ones are added to the table.
+    ``arranged`` says that the trips of a pickup month already lie together in ``fresh_fact``.
     """
     declared = {f.name for f in FCT_TRIPS_CONTRACT.fields}
     enforce_contract(fresh_fact.select(*[c for c in fresh_fact.columns if c in declared]), FCT_TRIPS_CONTRACT)
     if full_refresh:
         if protected and table.exists():
             return table.read()
-        return table.replace_all(fresh_fact)
+        return table.replace_all(fresh_fact, arranged)
     mark = table.newest("pickup_datetime") if table.exists() else None
     if mark is None:
-        return table.replace_all(fresh_fact)
+        return table.replace_all(fresh_fact, arranged)
     cut = F.lit(mark).cast("timestamp_ntz")
     if lookback:
         cut = cut - F.expr(f"INTERVAL {lookback}")
-    return table.upsert(fresh_fact.filter(F.col("pickup_datetime") > cut), ["trip_id"])
+    return table.upsert(fresh_fact.filter(F.col("pickup_datetime") > cut), ["trip_id"], arranged=arranged)
 
 
-def upsert_rows(table: PartitionedTable, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert_rows(table: PartitionedTable, batch: DataFrame, keys: Sequence[str], arranged: bool = False) -> DataFrame:
     """Replace rows whose keys occur in ``batch`` and insert the rest (touched partitions only)."""
-    return table.upsert(batch, keys)
+    return table.upsert(batch, keys, arranged=arranged)
 
 
 def delete_insert_rows(table: PartitionedTable, batch: DataFrame, key: str) -> DataFrame:

@@ -63,6 +63,16 @@ def test_upsert_is_idempotent_and_adds_new_columns(spark):
     assert first == second == [(1, 10, None), (2, 21, "x"), (4, 40, None), (6, 60, "y")]
 
 
+def test_upsert_of_an_arranged_batch_gives_the_same_table(spark):
+    rows = lambda days, n: spark.createDataFrame([(f"k{d}", f"2020-01-{d:02d}", n) for d in days], "k string, d string, n int")
+    tables_ = [PartitionedTable(spark, fresh_dir(spark, "test_arranged"), "day", F.col("d")) for _ in range(2)]
+    for table, arranged in zip(tables_, (False, True)):
+        table.replace_all(rows(range(1, 6), 1).unionByName(spark.sql("select 'other', '2020-01-04', 1").toDF("k", "d", "n")), arranged)
+        table.upsert(rows(range(4, 8), 2), ["k"], arranged=arranged)
+    plain, arranged = (sorted(map(tuple, table.read().select("k", "d", "n").collect())) for table in tables_)
+    assert plain == arranged and ("other", "2020-01-04", 1) in arranged and len(arranged) == 8
+
+
 def test_partitioned_replace_clears_emptied_partitions(spark):
     table = PartitionedTable(spark, fresh_dir(spark, "test_replace"), "month", F.trunc(F.to_date("ts"), "month"))
     table.replace_all(spark.createDataFrame(

@@ -126,12 +126,15 @@ def dedup_trips(unioned: DataFrame, payment_lookup: DataFrame, by_month: bool =
     ``trip_id`` is a surrogate key of the four key columns. A NULL payment code
     becomes 0; codes without a lookup row read ``Unknown``.
 
-    With ``by_month`` the kept rows are brought together by pickup month, as a table
-    partitioned by it needs them. They are at their narrowest then: IDs and names follow.
+    With ``by_month`` the trips of a pickup day come out together, so a table partitioned by
+    pickup month can be written without moving them again. The pickup time is part of the key,
+    so this one move also brings the rows of a key together. They are at their narrowest
+    then: IDs and names follow.
     """
-    kept = keep_first(unioned, TRIP_KEY, ["dropoff_datetime"])
+    keys = TRIP_KEY
     if by_month:
-        kept = arrange(kept.withColumn("_month", month_start("pickup_datetime")), "_month")
+        unioned, keys = arrange(unioned.withColumn("_day", F.to_date("pickup_datetime")), "_day"), ["_day", *TRIP_KEY]
+    kept = keep_first(unioned, keys, ["dropoff_datetime"])
     pay = payment_lookup.select(F.col("payment_type").cast("int").alias("_pt"),
                                 F.col("description").alias("_desc"))
     joined = kept.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0))).join(

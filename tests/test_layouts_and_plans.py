@@ -103,3 +103,8 @@ def test_trips_move_to_their_month_before_keys_and_names_are_added(spark, data_r
     above, below = plan.split("REBALANCE_PARTITIONS_BY_COL")
     assert "md5(" in above and "BroadcastHashJoin" in above
     assert "md5(" not in below.split("Scan parquet")[0]
+
+
+def test_trips_are_deduplicated_and_laid_out_by_month_in_one_shuffle(spark, data_root):
+    plan = _plan(warehouse.fct_trips(spark, f"{data_root}/sf0.001", by_month=True))
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -148,3 +148,13 @@ def test_fact_contract_is_enforced(spark, data_root):
         enforce_contract(fct.withColumn("trip_duration_minutes", F.col("trip_duration_minutes").cast("int"))
                          .drop("ehail_fee"), FCT_TRIPS_CONTRACT)
     assert {m[0] for m in err.value.mismatches} == {"trip_duration_minutes", "ehail_fee"}
+
+
+def test_trips_laid_out_by_month_are_the_same_trips(spark):
+    times = [T("2020-01-31 23:59:59"), T("2020-02-01 00:00:00")]
+    y = _yellow(spark, [dict(tpep_pickup_datetime=at, pulocationid=zone, fare_amount=fare)
+                        for at in times for zone in ("1", "2", None) for fare in (3.0, 2.0, 2.0, None)])
+    unioned = warehouse.union_trips(_no_green(spark), warehouse.stage_yellow(y)).repartition(5)
+    plain, by_month = (sorted(map(str, warehouse.dedup_trips(unioned, _payments(spark), by_month=laid_out).collect()))
+                       for laid_out in (False, True))
+    assert by_month == plain and len(plain) == 6

@@ -42,23 +42,31 @@ def _differs(a: str, b: str, columns: list[str]) -> Column:
     return ~same
 
 
-def _changes(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
-    """(before, after): rows of either table whose key the other lacks, or holds with other values."""
+def _changes(before: DataFrame, after: DataFrame, keys: list[str], removals: bool = True) -> DataFrame:
+    """(before, after): rows of either table whose key the other lacks, or holds with other values.
+
+    Without ``removals``, ``after`` is known to hold every key of ``before``. Its rows then stay
+    where they are if ``before`` is small enough to be sent to them.
+    """
     keyed = lambda df, name: df.select(F.struct(*df.columns).alias(name), *[F.col(key).alias(f"{name}_{key}") for key in keys])
     match = F.lit(True)
     for key in keys:
         match = match & (F.col(f"before_{key}") == F.col(f"after_{key}"))
-    pairs = keyed(before, "before").join(keyed(after, "after"), match, "full_outer").select("before", "after")
+    pairs = (keyed(before, "before").join(keyed(after, "after"), match, "full_outer" if removals else "right_outer")
+             .select("before", "after"))
     return pairs.filter(F.col("before").isNull() | F.col("after").isNull() | _differs("before", "after", after.columns))
 
 
-def _apply(table: PartitionedTable, changes: DataFrame, keys: list[str]) -> None:
-    """Write ``changes``, a written table of (before, after), to ``table``; without any, nothing is written."""
+def _apply(table: PartitionedTable, changes: DataFrame, keys: list[str], arranged: bool = False) -> None:
+    """Write ``changes``, a written table of (before, after), to ``table``; without any, nothing is written.
+
+    ``arranged`` says that the rows of a partition already lie together in ``changes``.
+    """
     gone = changes.filter(F.col("after").isNull()).select("before.*")
     if changes.isEmpty():
         return
     fresh = changes.filter(F.col("after").isNotNull()).select("after.*")
-    table.upsert(fresh, keys, None if gone.isEmpty() else gone)
+    table.upsert(fresh, keys, None if gone.isEmpty() else gone, arranged)
 
 
 def update_trips(fact: PartitionedTable, mart: PartitionedTable, trips: DataFrame, rivals: DataFrame | None,
@@ -77,16 +85,19 @@ def update_trips(fact: PartitionedTable, mart: PartitionedTable, trips: DataFram
     keys = _kept(trips.select(*warehouse.TRIP_KEY).distinct(), "touched_trips").withColumn(
         "trip_id", surrogate_key(*warehouse.TRIP_KEY))
     current = fact.rows_near(keys).join(keys.select("trip_id"), "trip_id", "left_semi")
-    if rivals is None:
+    only_added = rivals is None
+    if only_added:
+        current = _kept(current, "held_trips")  # few rows, needed twice: here and to find the changes
         rivals = trips.unionByName(current.select(*trips.columns))
     else:
         months = [r[0] for r in keys.select(month_start("pickup_datetime").alias("month")).distinct().collect()]
         rivals = (rivals.withColumn("rival_month", month_start("pickup_datetime")).filter(one_of("rival_month", months))
                   .drop("rival_month").withColumn("rival_id", surrogate_key(*warehouse.TRIP_KEY))
                   .join(keys.select("trip_id"), F.col("rival_id") == F.col("trip_id"), "left_semi").drop("rival_id"))
-    fresh = warehouse.build_fct_trips(warehouse.dedup_trips(rivals, payment_types), dim_zones)
-    trip_changes = _kept(_changes(current.select(*fresh.columns), fresh, ["trip_id"]), "changed_trips")
-    _apply(fact, trip_changes, ["trip_id"])
+    fresh = warehouse.build_fct_trips(warehouse.dedup_trips(rivals, payment_types, by_month=only_added), dim_zones)
+    trip_changes = _kept(_changes(current.select(*fresh.columns), fresh, ["trip_id"], removals=not only_added),
+                         "changed_trips")
+    _apply(fact, trip_changes, ["trip_id"], arranged=only_added)
 
     zone = dim_zones.select(F.col("location_id").alias("pickup_location_id"), F.col("zone").alias("pickup_zone"))
     groups = (keys.join(zone, "pickup_location_id", "left")

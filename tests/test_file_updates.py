@@ -36,3 +36,12 @@ def test_updates_equal_full_builds(spark, data_root):
     check(left)
     report = file_updates.trip_changes_report(changed).groupBy("change").count().collect()
     assert "removed" in {r["change"] for r in report}
+
+
+def test_added_rows_stay_in_place_while_their_changes_are_found(spark):
+    before = spark.sql("select * from values ('a', 1), ('b', 1) as t(id, n)")
+    after = spark.sql("select * from values ('a', 1), ('b', 2), ('c', 1) as t(id, n)")
+    changes = file_updates._changes(before, after, ["id"], removals=False)
+    assert "Exchange hashpartitioning" not in changes._jdf.queryExecution().executedPlan().toString()
+    found = {(r["before"] and tuple(r["before"]), tuple(r["after"])) for r in changes.collect()}
+    assert found == {(("b", 1), ("b", 2)), (None, ("c", 1))}

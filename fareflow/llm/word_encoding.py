@@ -3,10 +3,10 @@
 A word is a blank with what follows up to the next blank that begins a word; the split
 patterns of these vocabularies always begin a new match there. Texts are grouped in blocks
 of some megabytes. A first pass sends each block's distinct words, dealt by hash, to be
-encoded; every word of the corpus has one place where that happens. Words and ids return to
-the block, which puts the ids together by the positions of the words in its texts. Blocks
-travel compressed, and so do the lists of words and ids, so far less moves than one row per
-word would take.
+encoded; every word of the corpus has one place where that happens. Only the ids return to
+the block, which lists its words in the same order again and puts the ids together by their
+positions in its texts. Blocks travel compressed, and so do the lists of words and ids, so
+far less moves than one row per word would take.
 
 Blocks are named by a hash of their content, so a recomputed task asks for the same words.
 """
@@ -32,7 +32,8 @@ from pyspark.sql import types as T
 
 from fareflow.llm.text_arrays import text_slices
 
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
+SPARE_BYTES = 1 << 16  # blocks end between texts, so an equal share is rarely met exactly
 CACHED_WORDS = 300_000
 SLICE_IDS = 1 << 18
 _SCHEMA = "block binary, bucket int, sizes binary, body binary"
@@ -68,8 +69,13 @@ def _unpacked(sizes: bytes, body: bytes) -> list[bytes]:
 
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, list[bytes]]]:
-    """First row, name and texts of every block of a batch of (id, text)."""
-    for first, data, offsets in text_slices(batch.column(1), BLOCK_BYTES):
+    """First row, name and texts of every block of a batch of (id, text).
+
+    The blocks of a batch are about equally large. A small one left over would repeat most
+    of the words of the others, and the largest one decides how much memory a task needs.
+    """
+    size = pc.sum(pc.binary_length(batch.column(1))).as_py() or 0
+    for first, data, offsets in text_slices(batch.column(1), size // max(1, -(-size // BLOCK_BYTES)) + SPARE_BYTES):
         body = data.tobytes()
         texts = [body[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
         yield first, xxhash.xxh3_128_digest(body + offsets.tobytes()), texts
@@ -96,6 +102,14 @@ def _distinct_words(texts: list[bytes]) -> list[bytes]:
     return [word.encode() for word in openings] + [b" " + word.encode() for word in others]
 
 
+def _shares(texts: list[bytes], buckets: int) -> list[list[bytes]]:
+    """The distinct words of a block, dealt by hash; each share is in order, so that its ids can return without the words."""
+    shares: list[list[bytes]] = [[] for _ in range(buckets)]
+    for word in _distinct_words(texts):
+        shares[zlib.crc32(word) % buckets].append(word)
+    return [sorted(share) for share in shares]
+
+
 def encode_documents(docs: DataFrame, ranks_path: str, pattern: str, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
     """(id, ids): the token ids of every whole text, each match of ``pattern`` encoded by itself.
@@ -113,10 +127,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str, id_column:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, name, block in _blocks(batch):
-                shares: list[list[bytes]] = [[] for _ in range(buckets)]
-                for word in _distinct_words(block):
-                    shares[zlib.crc32(word) % buckets].append(word)
-                packed = [_packed(sorted(share)) for share in shares]  # neighbours in order compress better
+                packed = [_packed(share) for share in _shares(block, buckets)]
                 yield pa.record_batch([pa.array([name] * buckets, pa.binary()), pa.array(range(buckets), pa.int32()),
                                        *(pa.array(x, pa.binary()) for x in zip(*packed))],
                                       names=["block", "bucket", "sizes", "body"])
@@ -135,7 +146,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str, id_column:
                             known.clear()
                         ids = known[word] = np.array(encode(word.decode()), width).tobytes()
                     found.append(ids)
-                sizes, body = _packed(words + found)
+                sizes, body = _packed(found)
                 yield pa.record_batch([pa.array([block], pa.binary()), pa.array([bucket], pa.int32()),
                                        pa.array([sizes], pa.binary()), pa.array([body], pa.binary())],
                                       names=["block", "bucket", "sizes", "body"])
@@ -152,23 +163,23 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str, id_column:
 
     def assemble(table: pa.Table) -> pa.Table:
         width = _id_width(ranks_path)
-        carried, openings, others, answers = [], {}, {}, set()
+        carried, openings, others, answers = [], {}, {}, {}
         for row in table.to_pylist():
             if row["bucket"] < 0:
                 carried.append(row)
-                continue
-            answers.add(row["bucket"])
-            both = _unpacked(row["sizes"], row["body"])
-            for word, ids in zip(both[:len(both) // 2], both[len(both) // 2:]):
+            else:
+                answers[row["bucket"]] = row["sizes"], row["body"]
+        if not carried or len(answers) != buckets:
+            raise ValueError("a block of texts changed between two reads of the same table")
+        encoded, texts = [], _unpacked(carried[0]["sizes"], carried[0]["body"])
+        for bucket, share in enumerate(_shares(texts, buckets)):
+            for word, ids in zip(share, _unpacked(*answers.pop(bucket)), strict=True):
                 word = word.decode()
                 if word[:1] == " ":
                     others[word[1:]] = ids
                 else:
                     openings[word] = ids
-        if not carried or len(answers) != buckets:
-            raise ValueError("a block of texts changed between two reads of the same table")
-        encoded = []
-        for text in _unpacked(carried[0]["sizes"], carried[0]["body"]):
+        for text in texts:
             words = _words(text)
             opening = others[words[0][1:]] if words[0][:1] == " " else openings[words[0]]
             encoded.append(opening + b"".join(map(others.__getitem__, words[1:])))
@@ -203,17 +214,17 @@ def decode_documents(encoded: DataFrame, ranks_path: str, id_column: str = "doc_
             lists = batch.column(place)
             ids = np.asarray(lists.flatten())
             ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0))])
-            texts: list[bytes] = []
-            while len(texts) < len(lists):
-                row = len(texts)
+            last = 0
+            while last < len(lists):
+                row = last
                 last = min(len(lists), max(row + 1, int(np.searchsorted(ends, ends[row] + SLICE_IDS, side="right")) - 1))
                 part = ids[ends[row]:ends[last]]
                 size = sizes[part]
                 after = np.concatenate([[0], np.cumsum(size)])
                 body = spelled[np.arange(after[-1]) + np.repeat(begins[part] - after[:-1], size)].tobytes()
                 cuts = after[ends[row:last + 1] - ends[row]].tolist()
-                texts += [body[x:y] for x, y in zip(cuts, cuts[1:])]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], names=names)
+                texts = pa.array([body[x:y] for x, y in zip(cuts, cuts[1:])], pa.binary())
+                yield pa.record_batch([*batch.slice(row, last - row).columns, texts], names=names)
 
     place = encoded.columns.index(ids_column)
     names = [*encoded.columns, "decoded"]

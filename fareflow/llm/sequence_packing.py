@@ -26,7 +26,9 @@ from fareflow.llm.common import stored
 from fareflow.llm.text_arrays import span_hashes, text_slices, word_bounds
 
 BLOCK_PIECES = 1 << 14
-CACHED_WORDS = 100_000  # a worker keeps them after the job, about 200 bytes each
+CACHED_WORDS = 1_000_000  # a worker keeps them after the job, in arrays of about 35 bytes a word
+CACHED_IDS = 8 * CACHED_WORDS
+CACHED_RUNS = 100_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -53,8 +55,14 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
-        self.words: dict[int, bytes] = {}
         self.runs: dict[str, bytes] = {"": b""}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with no known words: their hashes in order, and where the ids of each begin and how many they are."""
+        self.names = np.zeros(0, np.uint64)
+        self.begins, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.uint32)
+        self.ids = np.zeros(0, np.uint32)
 
     def of_run(self, run: str) -> bytes:
         ids = self.runs.get(run)
@@ -70,27 +78,32 @@ class WordIds:
                 return self.of_run(match[1]) + self.of_run(match[2])
         return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
+    def learn(self, names: np.ndarray, text: bytes, starts: np.ndarray, stops: np.ndarray) -> None:
+        """Tokenize the words not known yet. ``names`` are distinct hashes in order, each of the word between its bounds."""
+        at = np.searchsorted(self.names, names)
+        new = np.flatnonzero(np.searchsorted(self.names, names, side="right") == at)
+        found = [self.of_word(text[a:b].decode()) for a, b in zip(starts[new].tolist(), stops[new].tolist())]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        begins = len(self.ids) + np.cumsum(sizes) - sizes
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), np.uint32)])
+        self.names = np.insert(self.names, at[new], names[new])
+        self.begins = np.insert(self.begins, at[new], begins)
+        self.sizes = np.insert(self.sizes, at[new], sizes)
+
     def of_texts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a slice of texts, and the place of each text's first id (one more entry than texts)."""
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        if len(self.runs) > CACHED_WORDS:
+        if len(self.names) > CACHED_WORDS or len(self.ids) > CACHED_IDS:
+            self.forget()
+        if len(self.runs) > CACHED_RUNS:
             self.runs = {"": b""}
         starts, stops, first = word_bounds(data, offsets)
         names, example, word = np.unique(span_hashes(data, starts, stops), return_index=True, return_inverse=True)
-        found = [self.words.get(name) for name in names.tolist()]
-        text = data.tobytes()
-        for i, ids in enumerate(found):
-            if ids is None:
-                at = example[i]
-                found[i] = self.words[int(names[i])] = self.of_word(text[starts[at]:stops[at]].decode())
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        ids = np.frombuffer(b"".join(found), np.uint32)
-        begins = np.cumsum(sizes) - sizes
-        size = sizes[word]
+        self.learn(names, data.tobytes(), starts[example], stops[example])
+        known = np.searchsorted(self.names, names)[word]
+        size = self.sizes[known].astype(np.int64)
         ends = np.cumsum(size)
-        places = np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(begins[word] - (ends - size), size)
-        return ids[places], np.concatenate([[0], ends])[first]
+        places = np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(self.begins[known] - (ends - size), size)
+        return self.ids[places], np.concatenate([[0], ends])[first]
 
 
 @lru_cache(maxsize=1)
